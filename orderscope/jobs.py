@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope import config
-from orderscope.plans import delivery
+from orderscope.plans import delivery, freight, scorecards, vendor
 from orderscope.sources.tables import Tables
 
 
@@ -80,3 +80,57 @@ def split_shipments(spark: SparkSession, data_dir: str, as_of: dt.date = config.
 
 def package_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.package_margin(Tables(spark, data_dir))
+
+
+# -------------------------------------------------------- vendor and freight
+
+def ship_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendor.ship_deadline(Tables(spark, data_dir))
+
+
+def vendor_on_time_shipped(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendor.vendor_on_time_shipped(Tables(spark, data_dir))
+
+
+def line_demand(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return vendor.line_demand(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def line_cancels(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return vendor.line_cancels(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def line_declines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendor.line_declines(Tables(spark, data_dir))
+
+
+def open_allocated(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return vendor.open_allocated(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def open_orders(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return vendor.open_orders(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def line_fulfilled(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return vendor.line_fulfilled(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def vendor_ship_compliance_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendor.vendor_ship_compliance_weekly(Tables(spark, data_dir))
+
+
+def freight_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return freight.freight_split(Tables(spark, data_dir))
+
+
+def delivery_cost_by_line(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return freight.delivery_cost_by_line(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def carrier_otd_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecards.carrier_otd_scorecard(Tables(spark, data_dir))
+
+
+def lead_time_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecards.lead_time_quantiles_approx(Tables(spark, data_dir))
