@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope import config
-from orderscope.plans import delivery, freight, scorecards, vendor
+from orderscope.plans import clickstream, delivery, freight, scorecards, vendor
 from orderscope.sources.tables import Tables
 
 
@@ -134,3 +134,54 @@ def carrier_otd_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_time_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.lead_time_quantiles_approx(Tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- clickstream
+
+def reconcilable_records(spark: SparkSession, data_dir: str,
+                         window: config.DateWindow = config.RECONCILIATION_WINDOW) -> DataFrame:
+    return clickstream.reconcilable_records(Tables(spark, data_dir), window)
+
+
+def match_status(spark: SparkSession, data_dir: str,
+                 window: config.DateWindow = config.RECONCILIATION_WINDOW) -> DataFrame:
+    return clickstream.match_status(Tables(spark, data_dir), window)
+
+
+def order_match_daily_status(spark: SparkSession, data_dir: str,
+                             window: config.DateWindow = config.RECONCILIATION_WINDOW) -> DataFrame:
+    return clickstream.order_match_daily_status(Tables(spark, data_dir), window)
+
+
+def purchase_rollup(spark: SparkSession, data_dir: str,
+                    window: config.DateWindow = config.RECONCILIATION_WINDOW) -> DataFrame:
+    return clickstream.purchase_rollup(Tables(spark, data_dir), window)
+
+
+def segment_flags(spark: SparkSession, data_dir: str,
+                  window: config.DateWindow = config.RECONCILIATION_WINDOW) -> DataFrame:
+    return clickstream.segment_flags(Tables(spark, data_dir), window)
+
+
+def exclude_moved_visits(spark: SparkSession, data_dir: str,
+                         window: config.DateWindow = config.RECONCILIATION_WINDOW) -> DataFrame:
+    return clickstream.exclude_moved_visits(Tables(spark, data_dir), window)
+
+
+def employee_orders(spark: SparkSession, data_dir: str,
+                    window: config.DateWindow = config.RECONCILIATION_WINDOW) -> DataFrame:
+    return clickstream.employee_orders(Tables(spark, data_dir), window)
+
+
+def daily_traffic_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clickstream.daily_traffic_by_segment(Tables(spark, data_dir))
+
+
+def order_match(spark: SparkSession, data_dir: str,
+                window: config.DateWindow = config.RECONCILIATION_WINDOW) -> DataFrame:
+    return clickstream.order_match(Tables(spark, data_dir), window)
+
+
+def order_match_audit(spark: SparkSession, data_dir: str,
+                      window: config.DateWindow = config.RECONCILIATION_WINDOW) -> DataFrame:
+    return clickstream.order_match_audit(clickstream.order_match(Tables(spark, data_dir), window))
