@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope import config
-from orderscope.plans import clickstream, delivery, freight, scorecards, vendor
+from orderscope.plans import clickstream, delivery, freight, marketing, scorecards, vendor
 from orderscope.sources.tables import Tables
 
 
@@ -185,3 +185,29 @@ def order_match(spark: SparkSession, data_dir: str,
 def order_match_audit(spark: SparkSession, data_dir: str,
                       window: config.DateWindow = config.RECONCILIATION_WINDOW) -> DataFrame:
     return clickstream.order_match_audit(clickstream.order_match(Tables(spark, data_dir), window))
+
+
+# ------------------------------------------------------------------ marketing
+
+def touch_attribution(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return marketing.touch_attribution(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def order_device_profile(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return marketing.order_device_profile(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def acquisition_flags(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return marketing.acquisition_flags(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def first_touch_channel_demand(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return marketing.first_touch_channel_demand(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def daily_demand_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketing.daily_demand_by_source(Tables(spark, data_dir))
+
+
+def order_marketing_summary(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return marketing.order_marketing_summary(Tables(spark, data_dir), _fiscal(as_of), as_of)
