@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope import config
-from orderscope.plans import clickstream, delivery, freight, marketing, scorecards, vendor
+from orderscope.plans import clickstream, delivery, freight, inventory, margin, marketing, scorecards, vendor
 from orderscope.sources.tables import Tables
 
 
@@ -211,3 +211,56 @@ def daily_demand_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_marketing_summary(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
     return marketing.order_marketing_summary(Tables(spark, data_dir), _fiscal(as_of), as_of)
+
+
+# -------------------------------------------------------- margin and inventory
+
+def catalog_by_banner(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return margin.catalog_by_banner(Tables(spark, data_dir), as_of)
+
+
+def margin_watchlist(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return margin.margin_watchlist(Tables(spark, data_dir), as_of)
+
+
+def margin_alerts(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return margin.margin_alerts(Tables(spark, data_dir), as_of, config.WEB_BANNERS)
+
+
+def margin_alerts_all_banners(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return margin.margin_alerts(Tables(spark, data_dir), as_of, config.BANNERS)
+
+
+def negative_margin_lines(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return margin.negative_margin_lines(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def negative_margin_impact(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return margin.negative_margin_impact(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def negative_margin_history(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return margin.negative_margin_history(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def negative_margin_daily(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return margin.negative_margin_daily(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def negative_margin_quarter_pivot(spark: SparkSession, data_dir: str,
+                                  as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return margin.negative_margin_quarter_pivot(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def approx_negative_margin_customers(spark: SparkSession, data_dir: str,
+                                     as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return margin.approx_negative_margin_customers(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def negative_margin_history_fulfilled(spark: SparkSession, data_dir: str,
+                                      as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return margin.negative_margin_history_fulfilled(Tables(spark, data_dir), _fiscal(as_of), as_of)
+
+
+def store_eligibility_report(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return inventory.store_eligibility_report(Tables(spark, data_dir), as_of)
