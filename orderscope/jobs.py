@@ -12,7 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope import config
-from orderscope.plans import clickstream, delivery, freight, inventory, margin, marketing, scorecards, vendor
+from orderscope.plans import (clickstream, delivery, freight, incremental, ingest, inventory, margin, marketing,
+                              quality, scorecards, vendor)
+from orderscope.sources import sinks
+from orderscope.streaming import segments, tracking
 from orderscope.sources.tables import Tables
 
 
@@ -264,3 +267,55 @@ def negative_margin_history_fulfilled(spark: SparkSession, data_dir: str,
 
 def store_eligibility_report(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
     return inventory.store_eligibility_report(Tables(spark, data_dir), as_of)
+
+
+# ------------------------------------------------- loads, quality and streams
+# Jobs that write take their output folders as arguments; without them they
+# write to fresh folders under the session's shared checkpoint folder.
+
+def stage_segment_orders(spark: SparkSession, data_dir: str, target: str | None = None,
+                         as_of: dt.date = config.RUN_DATE, segment: str = "app_main") -> DataFrame:
+    target = target or sinks.new_folder(spark, "segment-orders")
+    return incremental.stage_segment_orders(spark, Tables(spark, data_dir), target, as_of, segment)
+
+
+def stream_segment_orders(spark: SparkSession, data_dir: str, sink: str | None = None,
+                          checkpoint: str | None = None, segment: str = "app_main") -> DataFrame:
+    sink = sink or sinks.new_folder(spark, "segment-orders-stream")
+    checkpoint = checkpoint or f"{sink}-checkpoint"
+    return segments.run_segment_staging(spark, data_dir, sink, checkpoint, segment)
+
+
+def order_match_refresh(spark: SparkSession, data_dir: str, target: str | None = None,
+                        as_of: dt.date = config.RECONCILIATION_WINDOW.end + dt.timedelta(days=1)) -> DataFrame:
+    target = target or sinks.new_folder(spark, "order-match")
+    return incremental.order_match_refresh(spark, Tables(spark, data_dir), target, as_of)
+
+
+def order_marketing_refresh(spark: SparkSession, data_dir: str, target: str | None = None,
+                            as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    target = target or sinks.new_folder(spark, "order-marketing-summary")
+    return incremental.order_marketing_refresh(spark, Tables(spark, data_dir), target, as_of)
+
+
+def ingest_line_txn(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return ingest.ingest_line_txn(spark, data_dir, out_dir or sinks.new_folder(spark, "ingest"))
+
+
+def ingest_site_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return ingest.ingest_site_hits(spark, data_dir, out_dir or sinks.new_folder(spark, "ingest"))
+
+
+def order_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.order_reference_check(Tables(spark, data_dir))
+
+
+def line_txn_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.line_txn_late_arrivals(Tables(spark, data_dir))
+
+
+def stream_tracking_latest_status(spark: SparkSession, data_dir: str, table: str | None = None,
+                                  checkpoint: str | None = None) -> DataFrame:
+    table = table or sinks.new_folder(spark, "tracking-status")
+    checkpoint = checkpoint or f"{table}-checkpoint"
+    return tracking.run_tracking_status(spark, data_dir, table, checkpoint)
