@@ -64,7 +64,7 @@ def order_match_refresh(spark: SparkSession, t: Tables, target: str, as_of: dt.d
     if not sinks.path_exists(spark, target):
         refresh_order_match(spark, t, target, backfill)
     refresh_order_match(spark, t, target, config.lookback(as_of, days, include_today=False))
-    return sinks.read_output(spark, target)
+    return sinks.read_output(spark, target).select(*clickstream.order_match(t, backfill).columns)
 
 
 def upsert_partitions(spark: SparkSession, target: str, source: DataFrame, keys: Sequence[str],
@@ -106,4 +106,4 @@ def order_marketing_refresh(spark: SparkSession, t: Tables, target: str, as_of:
     window = config.lookback(as_of, days, include_today=False, clamp_to_fiscal_start=True)
     recent = marketing.order_marketing_summary(t, window, as_of)
     upsert_partitions(spark, target, recent, SUMMARY_KEYS, summary_compare_columns(), as_of, "order_date")
-    return sinks.read_output(spark, target)
+    return sinks.read_output(spark, target).select(*marketing.summary_columns())
