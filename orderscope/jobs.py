@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope import config
-from orderscope.plans import (clickstream, delivery, freight, incremental, ingest, inventory, margin, marketing,
+from orderscope.plans import (clickstream, delivery, facts, freight, incremental, ingest, inventory, margin, marketing,
                               quality, scorecards, vendor)
 from orderscope.sources import sinks
 from orderscope.streaming import segments, tracking
@@ -319,3 +319,21 @@ def stream_tracking_latest_status(spark: SparkSession, data_dir: str, table: str
     table = table or sinks.new_folder(spark, "tracking-status")
     checkpoint = checkpoint or f"{table}-checkpoint"
     return tracking.run_tracking_status(spark, data_dir, table, checkpoint)
+
+
+# ---------------------------------------------------------------- fact tables
+
+def otd_package_fact(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return facts.otd_package_fact(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def otd_package_fact_partner(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return facts.otd_package_fact(Tables(spark, data_dir), _fiscal(as_of), partner_feed=True)
+
+
+def vendor_package_line_fact(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return facts.vendor_package_line_fact(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def vendor_order_line_fact(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return facts.vendor_order_line_fact(Tables(spark, data_dir), _fiscal(as_of))

@@ -225,8 +225,8 @@ BUSINESS_DAY_GAPS = (
 )
 
 
-def lead_time_columns() -> list:
-    cols = [D.abs_days(a, b).alias(n) for n, a, b in LEAD_TIME_GAPS]
+def lead_time_columns(exclude: tuple[str, ...] = ()) -> list:
+    cols = [D.abs_days(a, b).alias(n) for n, a, b in LEAD_TIME_GAPS if n not in exclude]
     cols.append(F.abs(D.minutes_between("click_dttm", "distribution_create_dttm")).alias("click_to_create_minutes"))
     return cols
 

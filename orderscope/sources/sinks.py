@@ -52,19 +52,29 @@ def read_output(spark: SparkSession, path: str, schema: StructType | str | None
     return reader.parquet(path)
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Cluster rows by their output partition before a partitioned write.
+
+    The rebalance hint lets AQE gather each partition's rows into few tasks
+    (few files per folder) while still splitting a large partition into
+    advisory-size pieces, so one busy date never becomes one huge task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the whole table, replacing what a previous run wrote."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    clustered(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
