@@ -132,6 +132,12 @@ def snapshot_day(df: DataFrame, day, col: str = "inv_date") -> DataFrame:
     return df.filter(F.col(col) == F.lit(day))
 
 
+def _typed_null(field):
+    from pyspark.sql import functions as F
+
+    return F.lit(None).cast(field.dataType).alias(field.name)
+
+
 class Tables:
     """Lazily loaded input tables of one data folder, read once per session.
 
@@ -143,6 +149,23 @@ class Tables:
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
+        """Tables backed by DataFrames already at hand; absent tables are empty.
+
+        Each given frame is conformed to the declared schema by name.
+        """
+        t = cls(spark, "")
+        for name in SCHEMAS:
+            schema = schema_of(name)
+            if name in frames:
+                df = frames[name]
+                t._cache[name] = df.select(*[df[f.name].cast(f.dataType).alias(f.name) if f.name in df.columns
+                                            else _typed_null(f) for f in schema.fields])
+            else:
+                t._cache[name] = spark.createDataFrame([], schema)
+        return t
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
