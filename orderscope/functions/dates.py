@@ -67,11 +67,23 @@ def ship_deadline(est_ship: Column | str) -> Column:
                                                      F.lit(config.END_OF_DAY_SECONDS))
 
 
-def grace_deadline(est_ship: Column | str) -> Column:
-    """Monday noon (midnight + 84 h) for an estimate on a Friday, else NULL."""
+def grace_deadline(est_ship: Column | str, all_days: bool = False) -> Column:
+    """Monday noon (midnight + 84 h) for an estimate on a Friday, else NULL.
+
+    With ``all_days`` another day's grace deadline is its ship deadline, so a
+    line shipped on time also counts as on time with grace.
+    """
     d = day_start(est_ship)
-    return F.when(F.dayofweek(as_date(est_ship)) == 6,
-                  d + F.make_dt_interval(F.lit(0), F.lit(config.FRIDAY_GRACE_HOURS)))
+    friday = F.when(F.dayofweek(as_date(est_ship)) == 6,
+                    d + F.make_dt_interval(F.lit(0), F.lit(config.FRIDAY_GRACE_HOURS)))
+    return F.coalesce(friday, ship_deadline(est_ship)) if all_days else friday
+
+
+def run_date(zone: str = "America/New_York") -> dt.date:
+    """Today's date in the business time zone, for schedulers that pass ``as_of``."""
+    from zoneinfo import ZoneInfo
+
+    return dt.datetime.now(ZoneInfo(zone)).date()
 
 
 def week_start(c: Column | str) -> Column:

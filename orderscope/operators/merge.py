@@ -17,13 +17,21 @@ from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, F
 _EPOCH = dt.date(1970, 1, 1)
 
 
-def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
     """Source rows whose key is not in the target (insert-only merge).
 
     Keys compare with ``=``: a NULL key never matches, so such rows are
-    inserted again on every run.
+    inserted again on every run.  With ``null_safe`` NULL equals NULL and a
+    rerun inserts nothing.
     """
-    return source.join(target.select(*keys), list(keys), "left_anti")
+    if not null_safe:
+        return source.join(target.select(*keys), list(keys), "left_anti")
+    tgt = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = source[k].eqNullSafe(tgt[f"_t_{k}"])
+        cond = c if cond is None else cond & c
+    return source.join(tgt, cond, "left_anti")
 
 
 def _null_default(dtype) -> Column:
@@ -40,13 +48,19 @@ def _null_default(dtype) -> Column:
     raise TypeError(f"no NULL default for {dtype}")
 
 
-def changed_condition(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> Column:
+def changed_condition(old: DataFrame, new: DataFrame, columns: Sequence[str],
+                      null_as_default: bool = True) -> Column:
     """True when any column differs once NULL is read as '', 0 or 1970-01-01.
 
-    So a change between NULL and its default is not a change.
+    So a change between NULL and its default is not a change.  With
+    ``null_as_default=False`` every change counts, NULL included.
     """
     types = {f.name: f.dataType for f in new.schema.fields}
     cond = F.lit(False)
+    if not null_as_default:
+        for c in columns:
+            cond = cond | ~old[c].eqNullSafe(new[c])
+        return cond
     for c in columns:
         d = _null_default(types[c])
         cond = cond | (F.coalesce(old[c], d) != F.coalesce(new[c], d))

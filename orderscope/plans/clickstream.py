@@ -155,6 +155,11 @@ def employee_orders(t: Tables, window: DateWindow) -> DataFrame:
             .withColumn("employee_flg", F.lit(1).cast("long")))
 
 
+def traffic_segment(hits: DataFrame, suites=config.WEB_SUITES) -> DataFrame:
+    """Hits of one kind of traffic, selected by report suite (web or app)."""
+    return hits.filter(F.col("_report_suite").isin(*suites))
+
+
 def daily_traffic_by_segment(t: Tables, suites: dict | None = None) -> DataFrame:
     """Daily hits, visits and orders of web and app traffic."""
     web = config.WEB_SUITES if suites is None else suites["web"]

@@ -31,6 +31,27 @@ def ship_rows(t: Tables, *, distinct: bool = False) -> DataFrame:
     return one_per_key(df, ["txn_id"]) if distinct else df
 
 
+def shipped_lines(t: Tables, window: DateWindow, channels=config.SHIP_CHANNELS,
+                  orders: DataFrame | None = None) -> DataFrame:
+    """SHIP ledger rows with their line, order, parcel and fulfilment: line ordered in
+    the window, fulfilment channel listed, parcel not the placeholder.
+
+    ``orders`` replaces the order table (for example pre-filtered or enriched
+    per order).  The parcel join comes last, so aggregates keyed by parcel
+    reuse its partitioning.
+    """
+    lines = t.order_line.filter(window.contains("order_date"))
+    ful = t.fulfillment.filter(F.col("fulfill_channel").isin(*channels))
+    parcels = t.parcel.filter(F.col("order_delivery_key") != -1)
+    ledger = ship_rows(t).select("txn_id", "order_sku_key", "order_header_key", "order_delivery_key",
+                                 "order_fulfill_key", "txn_date", "units", "amount", "unit_cost")
+    orders = (t.order_header if orders is None else orders).drop("webstore_key", "order_date", "order_date_key")
+    return (ledger.join(lines.drop("order_header_key", "web_ord_num"), "order_sku_key")
+            .join(orders, "order_header_key")
+            .join(ful.drop("order_header_key"), "order_fulfill_key")
+            .join(parcels, "order_delivery_key"))
+
+
 def first_allocation_date(t: Tables) -> DataFrame:
     """Earliest allocation date and time of each line over all history."""
     return (t.line_txn.filter(F.col("txn_type") == "ALLOC")
@@ -323,15 +344,21 @@ def split_shipments(t: Tables, window: DateWindow) -> DataFrame:
     return g.withColumn("split_shipment", F.when(F.col("package_count") > 1, "Y").otherwise("N"))
 
 
-def package_margin(t: Tables) -> DataFrame:
-    """Units, revenue, cost and margin per parcel; each line costed at its full ordered units."""
+def package_margin(t: Tables, cost_units: str = "ordered") -> DataFrame:
+    """Units, revenue, cost and margin per parcel.
+
+    By default each line is costed at its full ordered units, so a line split
+    over two parcels is costed in full in each; ``cost_units="shipped"`` costs
+    the units the parcel carried instead.
+    """
     per_line = (ship_rows(t, distinct=True)
                 .groupBy("order_delivery_key", "order_sku_key")
                 .agg(F.sum("units").alias("units"), F.sum("amount").alias("revenue"),
                      F.max("unit_cost").alias("unit_cost")))
     lines = t.order_line.select("order_sku_key", "orig_tot_units")
+    basis = F.col("orig_tot_units") if cost_units == "ordered" else F.col("units")
     costed = (per_line.join(lines, "order_sku_key", "left")
-              .withColumn("cost", F.round(F.col("unit_cost") * F.col("orig_tot_units"), 2).cast(MONEY)))
+              .withColumn("cost", F.round(F.col("unit_cost") * basis, 2).cast(MONEY)))
     g = costed.groupBy("order_delivery_key").agg(
         F.sum("units").alias("units"), F.sum("revenue").cast(MONEY).alias("revenue"),
         F.sum("cost").cast(MONEY).alias("cost"))
@@ -352,23 +379,12 @@ def otd_exec_summary(t: Tables, window: DateWindow) -> DataFrame:
     is the earliest of its lines and its presale flag the greatest.  Counts
     and day totals are taken over units.
     """
-    ship = ship_rows(t).select("order_sku_key", "order_header_key", "order_delivery_key", "order_fulfill_key")
-    lines = (t.order_line.filter(window.contains("order_date"))
-             .select("order_sku_key", "order_date", "webstore_key", "presale_flg", "promise_date"))
-    orders = (t.order_header.filter(F.col("demand_ind") == 1)
-              .select("order_header_key", "web_ord_num", "order_placed_dttm"))
-    ful = (t.fulfillment.filter(F.col("fulfill_channel").isin(*config.SHIP_CHANNELS))
-           .select("order_fulfill_key", "fulfill_channel"))
     suites = (t.order_marketing.filter(F.col("order_header_key").isNotNull())
               .groupBy("order_header_key").agg(F.max("report_suite").alias("report_suite")))
     modes = bounded_broadcast(t.shipping_mode.select("fulfillment_mode_key", "shipping_definition",
                                                      "service_level_desc"))
-    parcels = (t.parcel.filter(F.col("order_delivery_key") != -1)
-               .select("order_delivery_key", "delivery_status", "carrier_code", "parcel_zone",
-                       "fulfillment_mode_key", "local_delivery_date")
-               .join(modes, "fulfillment_mode_key", "left").drop("fulfillment_mode_key"))
-    rows = (ship.join(lines, "order_sku_key").join(orders, "order_header_key").join(ful, "order_fulfill_key")
-            .join(suites, "order_header_key", "left").join(parcels, "order_delivery_key"))
+    orders = t.order_header.filter(F.col("demand_ind") == 1).join(suites, "order_header_key", "left")
+    rows = shipped_lines(t, window, orders=orders).join(modes, "fulfillment_mode_key", "left")
     unit_keys = ["order_date", "webstore_key", "report_suite", "order_delivery_key", "delivery_status",
                  "carrier_code", "fulfill_channel", "parcel_zone", "shipping_definition", "service_level_desc",
                  "web_ord_num"]

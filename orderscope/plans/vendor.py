@@ -31,26 +31,26 @@ def _cost(units: str | F.Column) -> F.Column:
     return (u.cast("decimal(20,0)") * unit_cost()).cast(MONEY)
 
 
-def ship_deadline(t: Tables) -> DataFrame:
+def ship_deadline(t: Tables, grace_all_days: bool = False) -> DataFrame:
     """Ship deadline (23:59:59 on the estimated ship day) and the Friday grace
-    deadline (Monday noon) per vendor allocation."""
+    deadline (Monday noon) per vendor allocation; see ``dates.grace_deadline``."""
     alloc = (_ledger(t, "ALLOC", distinct=False)
              .join(_vendor_fulfilments(t).select("order_fulfill_key"), "order_fulfill_key", "left_semi")
              .select("order_sku_key", "order_fulfill_key", F.col("txn_date").alias("alloc_date"),
                      F.col("vdc_estimated_ship_dttm").alias("est_ship_dttm"))
              .distinct())
     return alloc.select("*", D.ship_deadline("est_ship_dttm").alias("ship_deadline"),
-                        D.grace_deadline("est_ship_dttm").alias("grace_deadline"))
+                        D.grace_deadline("est_ship_dttm", grace_all_days).alias("grace_deadline"))
 
 
-def vendor_on_time_shipped(t: Tables) -> DataFrame:
+def vendor_on_time_shipped(t: Tables, grace_all_days: bool = False) -> DataFrame:
     """Whether each vendor-shipped line met its ship deadline and Friday grace deadline
     under every allocation it had; NULL when it had none."""
     ship = (_ledger(t, "SHIP", distinct=False).filter(F.col("order_delivery_key") != -1)
             .join(_vendor_fulfilments(t).select("order_fulfill_key"), "order_fulfill_key", "left_semi")
             .select("order_delivery_key", "order_fulfill_key", "order_sku_key").distinct())
     shipped = ship.join(t.parcel.select("order_delivery_key", "actual_shipped_dttm"), "order_delivery_key", "left")
-    j = shipped.join(ship_deadline(t), ["order_sku_key", "order_fulfill_key"], "left")
+    j = shipped.join(ship_deadline(t, grace_all_days), ["order_sku_key", "order_fulfill_key"], "left")
     s = F.col("actual_shipped_dttm")
 
     def all_pass(cond):

@@ -86,3 +86,16 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def register_table(spark: SparkSession, name: str, path: str, description: str | None = None) -> DataFrame:
+    """Register the Parquet table at ``path`` in the session catalog under ``name``."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet", description=description)
+    return spark.table(name)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a result as a temporary view for SQL users."""
+    df.createOrReplaceTempView(name)
+    return df

@@ -242,3 +242,30 @@ def test_upsert_ignores_null_to_default_and_keeps_created(spark):
     merged = sorted(tuple(r) for r in apply_upsert(target, changes, ["k"]).collect())
     assert merged[0] == (1, None, d(2024, 1, 1), d(2024, 1, 1))
     assert len(merged) == 3
+
+
+def test_sql_business_days_function_agrees(spark):
+    from orderscope.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    df = spark.sql("SELECT d1, d2 FROM VALUES (DATE'2023-03-10', DATE'2023-03-13'), (DATE'2023-03-11', DATE'2023-03-13'),"
+                   " (DATE'2023-03-20', DATE'2023-01-02') AS v(d1, d2)")
+    got = [r[0] for r in df.selectExpr("business_days_between(d1, d2)").collect()]
+    want = [r[0] for r in df.select(D.business_days_between("d1", "d2")).collect()]
+    assert got == want == [1, 0, 55]
+
+
+def test_null_safe_staging_option(spark):
+    from orderscope.operators.merge import missing_rows
+
+    schema = "a bigint, b bigint"
+    target = spark.createDataFrame([(1, None)], schema)
+    source = spark.createDataFrame([(1, None), (2, 3)], schema)
+    assert sorted(tuple(r) for r in missing_rows(target, source, ["a", "b"]).collect()) == [(1, None), (2, 3)]
+    assert [tuple(r) for r in missing_rows(target, source, ["a", "b"], null_safe=True).collect()] == [(2, 3)]
+
+
+def test_grace_on_all_days_option(spark):
+    df = spark.createDataFrame([(ts(2023, 9, 7, 8, 0),)], "e timestamp_ntz")
+    assert df.select(D.grace_deadline("e")).first()[0] is None
+    assert df.select(D.grace_deadline("e", all_days=True)).first()[0] == ts(2023, 9, 7, 23, 59, 59)
