@@ -337,3 +337,11 @@ def vendor_package_line_fact(spark: SparkSession, data_dir: str, as_of: dt.date
 
 def vendor_order_line_fact(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
     return facts.vendor_order_line_fact(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def cancel_reasons_weekly(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return vendor.cancel_reasons_weekly(Tables(spark, data_dir), _fiscal(as_of))
+
+
+def open_order_aging(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return vendor.open_order_aging(Tables(spark, data_dir), _fiscal(as_of), as_of)

@@ -176,3 +176,37 @@ def vendor_ship_compliance_weekly(t: Tables) -> DataFrame:
     return j.select("fulfill_vendor_key", "week_start", "shipped_lines", "on_time_lines", "grace_lines",
                     (F.col("on_time_lines") / F.col("shipped_lines")).cast("double").alias("on_time_rate"),
                     F.coalesce("declined", F.lit(0)).cast("long").alias("declined_units"))
+
+
+# Age buckets of open demand, in days since the order: (label, first day, last day).
+AGE_BUCKETS = (("0-2", 0, 2), ("3-5", 3, 5), ("6-10", 6, 10), ("11+", 11, None))
+
+
+def cancel_reasons_weekly(t: Tables, window: DateWindow) -> DataFrame:
+    """Weekly cancels of vendor-designated lines per reason: lines hit, and units and
+    amount with each cancel capped at what was ordered."""
+    lines = (t.order_line.filter(window.contains("order_date")
+                                 & F.col("designated_ff_channel").isin(config.VENDOR_CHANNEL, "MULT"))
+             .select("order_sku_key", "orig_tot_units", "orig_tot_extended_amt"))
+    cancels = (_ledger(t, "CANCEL").filter(window.contains("txn_date"))
+               .select("order_sku_key", "txn_date", "units", "amount", "reason_code")
+               .join(lines, "order_sku_key"))
+    return (cancels.groupBy(D.week_start("txn_date").alias("week_start"),
+                            F.coalesce("reason_code", F.lit("Unk")).alias("cancel_reason_code"))
+            .agg(F.count_distinct("order_sku_key").alias("lines"),
+                 F.sum(capped(F.col("units"), F.col("orig_tot_units"))).alias("cancel_units"),
+                 F.sum(capped(F.col("amount"), F.col("orig_tot_extended_amt"))).cast(MONEY).alias("cancel_amt")))
+
+
+def open_order_aging(t: Tables, window: DateWindow, as_of) -> DataFrame:
+    """Open vendor-direct demand per store and age bucket (days from order to run date)."""
+    age = F.datediff(F.lit(as_of), F.col("order_date"))
+    bucket = None
+    for label, lo, hi in AGE_BUCKETS:
+        cond = age >= lo if hi is None else age.between(lo, hi)
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    lines = t.order_line.select("order_sku_key", "webstore_key", "order_date")
+    return (open_orders(t, window).join(lines, "order_sku_key")
+            .groupBy("webstore_key", bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("open_units").alias("open_units"),
+                 F.sum("open_amt").cast(MONEY).alias("open_amt")))
