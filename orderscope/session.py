@@ -53,3 +53,28 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderscope-"))
     return sc.getCheckpointDir().rstrip("/")
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Settings for a large cluster, sized from the bytes a job reads.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input (at
+    least three per core) and AQE coalesces the small ones, so each reduce
+    task fits in executor memory.  Joins broadcast sides only below a fixed
+    size that Spark measures; skewed partitions above twice the advisory size
+    are split.  Stream state lives in RocksDB instead of the JVM heap.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    size = f"{partition_bytes // 1024 ** 2}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{2 * partition_bytes // 1024 ** 2}m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    }

@@ -269,3 +269,12 @@ def test_grace_on_all_days_option(spark):
     df = spark.createDataFrame([(ts(2023, 9, 7, 8, 0),)], "e timestamp_ntz")
     assert df.select(D.grace_deadline("e")).first()[0] is None
     assert df.select(D.grace_deadline("e", all_days=True)).first()[0] == ts(2023, 9, 7, 23, 59, 59)
+
+
+def test_cluster_settings_scale_with_input():
+    from orderscope.session import cluster_settings
+
+    small = cluster_settings(10 * 1024 ** 2, total_cores=8)
+    big = cluster_settings(100 * 1024 ** 4, total_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
