@@ -122,7 +122,7 @@ def promise_context(t: Tables, window: DateWindow) -> DataFrame:
 
 # ------------------------------------------------------- package-level measures
 
-def _range_columns(promise: str = "promise_date", start: str = "start_promise_date",
+def range_columns(promise: str = "promise_date", start: str = "start_promise_date",
                    range_type: str = "range_type", delivered: str = "local_delivery_date") -> dict:
     """Promise-range aware delivery class and 1/0 on-time counters."""
     p, s, d = F.col(promise), F.col(start), F.col(delivered)
@@ -170,7 +170,7 @@ def package_delivery_class(t: Tables) -> DataFrame:
     g = _promise_rollup(_parcel_fulfil_lines(t))
     parcels = t.parcel.select("order_delivery_key", "local_delivery_date")
     j = g.join(parcels, "order_delivery_key", "left")
-    rc = _range_columns()
+    rc = range_columns()
     return j.select("order_delivery_key", "order_fulfill_key", "promise_date", "start_promise_date",
                     "range_type", *[c.alias(n) for n, c in rc.items()])
 

@@ -122,7 +122,7 @@ def otd_package_fact(t: Tables, window: DateWindow, *, partner_feed: bool = Fals
     pkg = pkg.select("*", *delivery.lead_time_columns(), *delivery.business_lead_time_columns())
     pkg = pkg.withColumn("start_promise_date",
                          F.when(F.col("range_type") == "range", F.col("raw_start_promise_date")))
-    rc = delivery._range_columns()
+    rc = delivery.range_columns()
     lo = F.when(F.col("range_type") == "range", F.col("start_promise_date")).otherwise(F.col("promise_date"))
     d, p = F.col("local_delivery_date"), F.col("promise_date")
     pkg = pkg.select(
