@@ -73,3 +73,31 @@ def test_bounded_broadcast_checks_size(spark):
     large = spark.range(50)
     assert "broadcast" in str(bounded_broadcast(small, 20).join(large, "id")._jdf.queryExecution().analyzed()).lower()
     assert "broadcast" not in str(bounded_broadcast(large, 20).join(small, "id")._jdf.queryExecution().analyzed()).lower()
+
+
+def test_band_join_with_forced_skew_splits(spark):
+    """Sort-merge joins with tiny skew thresholds, so AQE splits the hot key's partition."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    rng = random.Random(5)
+    base = d(2023, 5, 1)
+    left = [(0 if rng.random() < 0.3 else rng.randrange(20), 1, base + dt.timedelta(days=rng.randrange(4)), f"o{i}")
+            for i in range(300)]
+    right = [(0 if rng.random() < 0.5 else rng.randrange(25), 1, base + dt.timedelta(days=rng.randrange(4)), f"h{i}")
+             for i in range(600)]
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = band_join(spark, left, right, 1)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == brute_force(left, right, 1)
