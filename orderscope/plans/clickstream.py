@@ -28,11 +28,17 @@ MATCH_STATUSES = ("test order", "match", "clk missing", "ods missing")
 
 
 def purchase_hits(t: Tables, window: DateWindow) -> DataFrame:
-    """Purchase hits in the window: a purchase id and not marked duplicate, one per hit id."""
+    """Purchase hits in the window: a purchase id and not marked duplicate, one per hit id.
+
+    Repeated hits are exact copies, so distinct rows are one per hit id.  Unlike
+    keeping the first row per id, a distinct runs as a hash aggregate with
+    map-side partial aggregation, which stays cheap when the reconciliation
+    reads the hits in several branches.
+    """
     hits = t.site_hit.filter(window.contains("tran_date") & F.col("post_purchaseid").isNotNull()
                              & (F.col("duplicate_purchase") == "0"))
-    return one_per_key(hits.select("hit_id", "tran_date", "date_id", "_webstore_key", "_order_id", "_visit_id",
-                                   *PURCHASE_ATTRIBUTES, *PURCHASE_MEASURES), ["hit_id"])
+    return hits.select("hit_id", "tran_date", "date_id", "_webstore_key", "_order_id", "_visit_id",
+                       *PURCHASE_ATTRIBUTES, *PURCHASE_MEASURES).distinct()
 
 
 def reconcilable_orders(t: Tables, window: DateWindow) -> DataFrame:
