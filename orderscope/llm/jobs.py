@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm import decontamination, pieces, quality, token_counts, toxicity
+from orderscope.llm import near_copies as near_copies_of
+from orderscope.llm import decontamination, katz, near_lines, pieces, quality, repeats, token_counts, toxicity, vectors
 
 TOKEN_LIMIT = 2048
 
@@ -26,13 +27,18 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
-def encoded_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
-    """Piece ids of every document, and the text that they decode to."""
+def encoded(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """Piece ids of every text of ``docs``, and the text that they decode to."""
     vocabulary = pieces.read_vocabulary(model or tokenizer_file("piece_bpe_32k.model"))
-    coded = pieces.encode(read(spark, data_dir, "documents"), vocabulary, keep=["doc_id"])
+    coded = pieces.encode(docs, vocabulary, keep=["doc_id"])
     return pieces.decode(coded.select("row.doc_id", "pieces", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces")), vocabulary)
 
 
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and the text that they decode to."""
+    return encoded(read(spark, data_dir, "documents"))
+
+
 def _classified(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("row.doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -65,3 +71,30 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
                         (F.size("hits") > 0).alias("contaminated"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier one holds, and where those stood."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents")).select("row.doc_id", "text", "removed")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors with the highest inner product for every 50th vector."""
+    return vectors.top_inner_products(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, those that repeat an earlier one, and the links between near lines."""
+    return near_lines.remove_repeated_lines(read(spark, data_dir, "documents")).select("row.doc_id", "n_lines", "removed", "links")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of its near copies and whether it's the one to keep."""
+    return near_copies_of.with_classes(read(spark, data_dir, "documents")).select("row.doc_id", F.col("class").alias("class_id"), "members", "first")
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by a language model; fold 0 of 10 is held out from training."""
+    model, scored = katz.score_documents(read(spark, data_dir, "documents"), fold("doc_id", 10) != 0)
+    return scored.select("row.doc_id", (fold("row.doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

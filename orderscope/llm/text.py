@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +42,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
+BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +79,7 @@ def beginnings(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     if size:
         at = np.flatnonzero(found.end - found.start > size)
         power, inverse = _power(len(found.data) + 1)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_VALUE[LOWER[found.data]] * power[:-1])))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUE[LOWER[found.data]] * power[:-1])))
         doc, hashes = found.doc[at], mix((sums[found.start[at] + size] - sums[found.start[at]]) * inverse[found.start[at]])
     else:
         doc, hashes = found.doc, found.hash
@@ -111,7 +111,7 @@ def words(texts: pa.Array, word_byte: np.ndarray = ALPHANUMERIC) -> Words:
     doc = np.searchsorted(offsets, start, side="right") - 1
     power, inverse = _power(len(data))
     if len(start):
-        terms = _VALUE[LOWER[data]]
+        terms = BYTE_VALUE[LOWER[data]]
         terms *= power
         terms *= inside
         hashes = mix(np.add.reduceat(terms, start) * inverse[start])
@@ -130,11 +130,15 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
-def sequence_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of each range [start, end) of ``hashes``; ranges may overlap."""
-    power, inverse = _power(len(hashes) + 1)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power[:-1])))
-    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+class RangeHash:
+    """Hashes of any ranges [start, stop) of a sequence, each in constant time."""
+
+    def __init__(self, values: np.ndarray):
+        power, self.inverse = _power(len(values) + 1)
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * power[:-1])))
+
+    def __call__(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return mix((self.sums[stop] - self.sums[start]) * self.inverse[start] + (stop - start).astype(np.uint64))
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
@@ -188,3 +192,13 @@ def once_per_worker(key: str, make: Callable[[], object]) -> object:
 def signed(hashes: np.ndarray) -> pa.Array:
     """Hashes as Spark's long."""
     return pa.array(hashes.view(np.int64))
+
+
+def identity(text: Column, doc_id: Column) -> tuple[Column, Column]:
+    """``id`` and ``version``, which tell documents apart even where an id repeats."""
+    return doc_id.alias("id"), F.xxhash64(text).alias("version")
+
+
+def identified(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """(id, version, text) of ``docs``."""
+    return docs.select(*identity(F.col(f"`{text}`"), F.col(f"`{doc_id}`")), F.col(f"`{text}`").alias("text"))
