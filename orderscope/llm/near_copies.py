@@ -67,7 +67,7 @@ def sketches(texts: pa.Array, rows: int = ROWS, picked: int = PICKED) -> np.ndar
     size = np.diff(np.append(begin, len(doc)))
     most = np.uint64(2 ** 64 - 1)
     for row in range(rows):
-        value = words_of.mix(hashes + np.uint64(row + 1) * np.uint64(0x9E3779B97F4A7C15))
+        value = words_of.mix(hashes + np.uint64((row + 1) * 0x9E3779B97F4A7C15 % 2 ** 64))
         places = []
         for _ in range(picked):
             least = np.minimum.reduceat(value, begin)

@@ -100,7 +100,9 @@ def _keys(docs: DataFrame, edits: int, probe: bool) -> DataFrame:
 def near_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """(a, b): hashes of all different lines within ``edits`` edits of each other; ``docs`` are ``identified``."""
     shared_dir(docs.sparkSession)
-    index, probe = _keys(docs, edits, False).distinct().alias("i"), _keys(docs, edits, True).distinct().alias("p")
+    # Dealt by key once, both for dropping copies of a line and for the join.
+    index, probe = (_keys(docs, edits, looked_up).repartition("key").distinct().alias(name)
+                    for looked_up, name in ((False, "i"), (True, "p")))
     alike = F.bit_count(F.col("i.digest").bitwiseXOR(F.col("p.digest"))) <= 4 * edits
     pairs = (index.join(probe, (F.col("i.key") == F.col("p.key")) & (F.col("i.line") != F.col("p.line")) & alike)
              .select(F.least("i.line", "p.line").alias("a"), F.greatest("i.line", "p.line").alias("b")).distinct().checkpoint())
