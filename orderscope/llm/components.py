@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.session import shared_dir
+from orderscope.llm.storage import written
 
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
@@ -21,13 +21,12 @@ def components(links: DataFrame) -> DataFrame:
 
     Large and small stars alternate until nothing changes, so every node ends
     up tied to its root after about log(size) steps, whatever the shape.
-    Each step is written to the shared checkpoint folder.
+    Each step is written to the shared folder.
     """
-    shared_dir(links.sparkSession)
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
-        links = _star(_star(links, larger=True), larger=False).checkpoint()
+        links = written(_star(_star(links, larger=True), larger=False))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 2 ** 32)).first()
         now = now[0], round(now[1] or 0)
         if now == before:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from orderscope.llm import text as words_of
 from orderscope.llm.components import components
 from orderscope.llm.edits import edits_within
-from orderscope.session import shared_dir
+from orderscope.llm.storage import written
 
 RUN = 5
 ROWS = 12
@@ -89,7 +89,7 @@ def candidates(sketched: DataFrame) -> DataFrame:
     pairs = F.transform("sketch", lambda value, row: F.xxhash64(value, F.element_at("sketch", (row + 1) % ROWS + 1), row))
     members = sketched.select("version", F.explode(F.concat(rows, pairs)).alias("key"))
     shared = members.groupBy("key").count().where("count > 1")
-    members = members.join(shared, "key").select("key", "version", "count").checkpoint()
+    members = written(members.join(shared, "key").select("key", "version", "count"))
     typical = members.groupBy("version").agg(F.sum(F.log2("count")).alias("weight"))
     centres = (members.join(typical, "version").groupBy("key")
                .agg(F.max(F.struct("weight", "version")).getField("version").alias("centre")))
@@ -143,27 +143,25 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """(version, root) of every text that belongs with another; ``docs`` are ``identified``."""
-    shared_dir(docs.sparkSession)
-
     def sketch(texts: pa.Array) -> list[pa.Array]:
         found = sketches(texts)
         ends = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * ROWS)
         return [pa.ListArray.from_arrays(ends, words_of.signed(found.ravel()))]
 
-    sketched = (words_of.per_text(docs, sketch, "sketch array<long>", keep=["version"])
-                .where(F.element_at("sketch", 1) != 0).groupBy("row.version").agg(F.first("sketch").alias("sketch")).checkpoint())
-    found = candidates(sketched).checkpoint()
+    sketched = written(words_of.per_text(docs, sketch, "sketch array<long>", keep=["version"])
+                       .where(F.element_at("sketch", 1) != 0).groupBy("row.version").agg(F.first("sketch").alias("sketch")))
+    found = written(candidates(sketched))
     # Most texts join their class by their best candidate; others need a look only where they'd connect two classes.
     either = found.union(found.select("b", "a", "agree"))
-    best = (either.groupBy("a").agg(F.max(F.struct("agree", "b")).alias("best"))
-            .select(F.greatest("a", "best.b").alias("a"), F.least("a", "best.b").alias("b")).distinct())
-    links = verified(best, docs).checkpoint()
-    classes = components(links)
+    best = written(either.groupBy("a").agg(F.max(F.struct("agree", "b")).alias("best"))
+                   .select(F.greatest("a", "best.b").alias("a"), F.least("a", "best.b").alias("b")).distinct())
+    links = written(verified(best, docs))
+    classes = written(components(links))
     rest = found.join(best, ["a", "b"], "left_anti")
     for side in ("a", "b"):
         rest = (rest.join(classes.toDF(side, f"root_{side}"), side, "left")
                 .withColumn(f"root_{side}", F.coalesce(f"root_{side}", side)))
-    more = verified(rest.where("root_a <> root_b").select("a", "b").checkpoint(), docs).checkpoint()
+    more = written(verified(written(rest.where("root_a <> root_b").select("a", "b")), docs))
     return components(links.union(more))
 
 

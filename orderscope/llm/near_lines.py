@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from orderscope.llm import text as words_of
 from orderscope.llm.edits import edits_within
-from orderscope.session import shared_dir
+from orderscope.llm.storage import written
 
 EDITS = 2
 SHORTEST = 10
@@ -99,18 +99,18 @@ def _keys(docs: DataFrame, edits: int, probe: bool) -> DataFrame:
 
 def near_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """(a, b): hashes of all different lines within ``edits`` edits of each other; ``docs`` are ``identified``."""
-    shared_dir(docs.sparkSession)
     # Dealt by key once, both for dropping copies of a line and for the join.
     index, probe = (_keys(docs, edits, looked_up).repartition("key").distinct().alias(name)
                     for looked_up, name in ((False, "i"), (True, "p")))
     alike = F.bit_count(F.col("i.digest").bitwiseXOR(F.col("p.digest"))) <= 4 * edits
-    pairs = (index.join(probe, (F.col("i.key") == F.col("p.key")) & (F.col("i.line") != F.col("p.line")) & alike)
-             .select(F.least("i.line", "p.line").alias("a"), F.greatest("i.line", "p.line").alias("b")).distinct().checkpoint())
+    pairs = written(index.join(probe, (F.col("i.key") == F.col("p.key")) & (F.col("i.line") != F.col("p.line")) & alike)
+                    .select(F.least("i.line", "p.line").alias("a"), F.greatest("i.line", "p.line").alias("b")).distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
 
     def lines_of(texts: pa.Array) -> list[pa.Array]:
         data, doc, _, start, stop = line_ranges(texts)
-        body = data.tobytes()
+        near = stop - start >= SHORTEST_NEAR
+        doc, start, stop, body = doc[near], start[near], stop[near], data.tobytes()
         each = pa.StructArray.from_arrays([words_of.signed(words_of.RangeHash(words_of.BYTE_VALUE[data])(start, stop)),
                                            pa.array([body[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary())],
                                           ["line", "body"])
@@ -140,7 +140,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
               .select("row.*", F.explode("lines").alias("l")).select("id", "version", "l.*"))
     place = F.struct("id", "version", "number")
     firsts = places.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    links = near_lines(docs, edits).checkpoint()
+    links = written(near_lines(docs, edits))
     links = links.union(links.select("b", "a")).toDF("line", "other")
     near = (links.join(firsts.select(F.col("line").alias("other"), "first"), "other")
             .groupBy("line").agg(F.min("first").alias("near"), F.count("*").alias("links")))
@@ -154,12 +154,12 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", edits: int = EDITS) -> DataFrame:
     """Each document as ``row``, its ``text`` without repeated lines, ``n_lines``, ``removed`` numbers (from 0) and ``links``."""
     found = repeated_lines(words_of.identified(docs, text, doc_id), edits)
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).select(
-        "row", *words_of.identity(F.col("row")[text], F.col("row")[doc_id]))
     lines = F.split(F.col("row")[text], "\n", -1)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).select(
+        "row", *words_of.identity(F.col("row")[text], F.col("row")[doc_id]),
+        F.when(F.col("row")[text].isNull(), 0).otherwise(F.size(lines)).alias("n_lines"))
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     kept = F.filter(lines, lambda _, number: ~F.array_contains(removed, number))
     return (rows.join(found, rows["id"].eqNullSafe(found["id"]) & (rows["version"] == found["version"]), "left")
             .select("row", F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(F.col("row")[text]).alias("text"),
-                    F.when(F.col("row")[text].isNull(), 0).otherwise(F.size(lines)).alias("n_lines"), removed.alias("removed"),
-                    F.coalesce("links", F.lit(0)).alias("links")))
+                    "n_lines", removed.alias("removed"), F.coalesce("links", F.lit(0)).alias("links")))
