@@ -128,7 +128,7 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         return [pa.array([data[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())]
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("version")).distinct()
-    texts = docs.select("version", "text").join(wanted, "version", "left_semi").dropDuplicates(["version"])
+    texts = docs.select("version", "text").join(wanted.hint("merge"), "version", "left_semi").dropDuplicates(["version"])
     words = words_of.per_text(texts, word_hashes, "words binary", keep=["version"]).select("row.version", "words")
     both = (pairs.select("a", "b").join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b"))
 

@@ -117,7 +117,7 @@ def near_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         return [pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(texts) + 1)).astype(np.int32)), each)]
 
     bodies = (words_of.per_text(docs, lines_of, "lines array<struct<line:long,body:binary>>", keep=["version"])
-              .select(F.explode("lines").alias("l")).select("l.*").join(wanted, "line", "left_semi")
+              .select(F.explode("lines").alias("l")).select("l.*").join(wanted.hint("merge"), "line", "left_semi")
               .groupBy("line").agg(F.first("body").alias("body")))
     both = (pairs.join(bodies.select(F.col("line").alias("a"), F.col("body").alias("body_a")), "a")
             .join(bodies.select(F.col("line").alias("b"), F.col("body").alias("body_b")), "b"))
