@@ -25,14 +25,8 @@ class DateWindow:
         return (self.end - self.start).days + 1
 
 
-# First day of each fiscal year; a year runs to the day before the next start.
-FISCAL_YEAR_STARTS = {
-    2022: dt.date(2022, 1, 30),
-    2023: dt.date(2023, 1, 29),
-    2024: dt.date(2024, 2, 4),
-}
-
-# Fiscal quarters are four 91-day blocks counted from the fiscal year start.
+# Fiscal quarters are four 91-day blocks counted from the fiscal year start; the
+# last one also takes the 53rd week of a long year.
 QUARTER_NAMES = ("1QTR", "2QTR", "3QTR", "4QTR")
 QUARTER_DAYS = 91
 
@@ -60,7 +54,6 @@ WEB_BANNERS = (6, 2, 7)
 # Carriers whose own pickup scans are trusted for the carrier pickup date.
 PICKUP_CARRIERS = ("FDEG", "UPSG", "UPSN", "USPS")
 PICKUP_STATUS = "Picked up"
-ORIGIN_SCAN_STATUS = "Origin Scan"
 
 # Carrier code of same-day delivery freight.
 SAME_DAY_CARRIER = "SDAY"
@@ -110,18 +103,19 @@ FRIDAY_GRACE_HOURS = 84
 
 
 def fiscal_year(year: int) -> DateWindow:
-    """The full fiscal year that starts in calendar year ``year``."""
-    start = FISCAL_YEAR_STARTS[year]
-    nxt = FISCAL_YEAR_STARTS.get(year + 1, start + dt.timedelta(days=364))
-    return DateWindow(start, nxt - dt.timedelta(days=1))
+    """The full fiscal year that starts in calendar year ``year``: 52 or 53 weeks
+    from the Sunday nearest to 1 February."""
+    def start(y: int) -> dt.date:
+        latest = dt.date(y, 2, 4)
+        return latest - dt.timedelta(days=(latest.weekday() + 1) % 7)
+
+    return DateWindow(start(year), start(year + 1) - dt.timedelta(days=1))
 
 
 def fiscal_start(day: dt.date) -> dt.date:
     """First day of the fiscal year that contains ``day``."""
-    starts = [s for s in FISCAL_YEAR_STARTS.values() if s <= day]
-    if not starts:
-        raise ValueError(f"no fiscal year known for {day}")
-    return max(starts)
+    start = fiscal_year(day.year).start
+    return start if start <= day else fiscal_year(day.year - 1).start
 
 
 def year_to_yesterday(as_of: dt.date) -> DateWindow:

@@ -97,10 +97,12 @@ def month_start(c: Column | str) -> Column:
 
 
 def fiscal_quarter(c: Column | str, year_start: dt.date) -> Column:
-    """'1QTR'..'4QTR' for days 0-90, 91-181, 182-272, 273-363 after the fiscal start; else NULL."""
+    """'1QTR'..'4QTR' for days 0-90, 91-181, 182-272 and the rest of the fiscal year; else NULL."""
     n = F.datediff(as_date(c), F.lit(year_start))
+    last_day = config.fiscal_year(config.fiscal_start(year_start).year).days - 1
     out = None
     for i, name in enumerate(config.QUARTER_NAMES):
-        cond = n.between(i * config.QUARTER_DAYS, (i + 1) * config.QUARTER_DAYS - 1)
+        end = last_day if name == config.QUARTER_NAMES[-1] else (i + 1) * config.QUARTER_DAYS - 1
+        cond = n.between(i * config.QUARTER_DAYS, end)
         out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
     return out

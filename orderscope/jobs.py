@@ -25,8 +25,12 @@ def _fiscal(as_of: dt.date) -> config.DateWindow:
 
 # ------------------------------------------------------------------ delivery
 
-def otd_exec_summary(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
-    return delivery.otd_exec_summary(Tables(spark, data_dir), _fiscal(as_of))
+def otd_exec_summary(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE,
+                     target: str | None = None) -> DataFrame:
+    """The executive summary, written as the whole table ``target``."""
+    target = target or sinks.new_folder(spark, "otd-exec-summary")
+    sinks.replace_table(delivery.otd_exec_summary(Tables(spark, data_dir), _fiscal(as_of)), target)
+    return sinks.read_output(spark, target)
 
 
 def otd_presale_channels(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and the date-band full outer join."""
+"""The date-band full outer join."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a lookup side is broadcast.  Beyond it the join is
-# left to the planner (sort-merge or shuffled hash, re-planned by AQE).
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    Meant for lookup tables (dimensions, calendars).  The check scans at most
-    ``max_rows + 1`` rows, so it is cheap whatever the table size.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def date_band_condition(left_date: Column, right_date: Column, days: int) -> Column:
     """|left - right| <= days, written as a range so both sides stay sortable."""
     return (right_date >= F.date_sub(left_date, days)) & (right_date <= F.date_add(left_date, days))

@@ -8,6 +8,8 @@ visit, and segment and staff flags are attached per (date, store, order).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -179,7 +181,18 @@ def daily_traffic_by_segment(t: Tables, suites: dict | None = None) -> DataFrame
                  F.count_distinct("_order_id").alias("orders")))
 
 
-def order_match(t: Tables, window: DateWindow) -> DataFrame:
+def complete_order_match(t: Tables, window: DateWindow, staff_from: dt.date) -> DataFrame:
+    """The order match of ``window``'s dates as any longer window would give it.
+
+    A record may pair with one of the day before or after, so both are read as
+    well.  Staff markers count from ``staff_from`` on.
+    """
+    day = dt.timedelta(days=1)
+    staff = DateWindow(min(staff_from, window.start), window.end)
+    return order_match(t, DateWindow(window.start - day, window.end + day), staff).filter(window.contains("match_date"))
+
+
+def order_match(t: Tables, window: DateWindow, staff_window: DateWindow | None = None) -> DataFrame:
     """The order match table: one row per date, store, order, order key, status and
     visit, with purchase attributes, sums, 1-or-NULL segment flags and a staff flag."""
     pairs = _pairs(t, window)
@@ -191,7 +204,7 @@ def order_match(t: Tables, window: DateWindow) -> DataFrame:
         *[F.sum(c).cast(MONEY).alias(c) for c in PURCHASE_MEASURES if c != "units"])
     flags = segment_flags(t, window).withColumnRenamed("tran_date", "match_date") \
         .withColumnRenamed("_webstore_key", "webstore_key").withColumnRenamed("_order_id", "order_id")
-    staff = employee_orders(t, window).withColumnRenamed("_order_id", "order_id")
+    staff = employee_orders(t, staff_window or window).withColumnRenamed("_order_id", "order_id")
     return (rolled.join(flags, ["match_date", "webstore_key", "order_id"], "left")
             .join(staff, "order_id", "left")
             .select(*keys, *[c for c in rolled.columns if c not in keys],

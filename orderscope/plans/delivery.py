@@ -9,7 +9,6 @@ one row per ``txn_id``.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from orderscope.config import DateWindow
 from orderscope.functions import dates as D
 from orderscope.functions.money import MONEY
 from orderscope.operators.dedup import one_per_key
-from orderscope.operators.joins import bounded_broadcast
 from orderscope.sources.tables import Tables
 
 
@@ -81,7 +79,12 @@ def carrier_pickup_dates(t: Tables) -> DataFrame:
 
 
 def partner_delivery_override(t: Tables) -> DataFrame:
-    """Parcel delivery status and date after applying the partner's DELIVERED feed.
+    """Parcel delivery status and date after applying the partner's DELIVERED feed."""
+    return partner_deliveries(t).drop("partner_dttm")
+
+
+def partner_deliveries(t: Tables) -> DataFrame:
+    """The override of each parcel, with the time that the feed gives.
 
     A feed row confirms a parcel when tracking number, upper-cased carrier and
     order number all match; it forces status D and only fills a missing date.
@@ -106,7 +109,7 @@ def partner_delivery_override(t: Tables) -> DataFrame:
         F.when(hit, F.lit("Delivered")).otherwise(F.col("delivery_status")).alias("delivery_status"),
         F.when(hit, F.coalesce("local_delivery_date", D.as_date("partner_dttm")))
          .otherwise(F.col("local_delivery_date")).alias("local_delivery_date"),
-        hit.cast("long").alias("partner_confirmed"),
+        hit.cast("long").alias("partner_confirmed"), "partner_dttm",
     )
 
 
@@ -381,13 +384,11 @@ def otd_exec_summary(t: Tables, window: DateWindow) -> DataFrame:
     """
     suites = (t.order_marketing.filter(F.col("order_header_key").isNotNull())
               .groupBy("order_header_key").agg(F.max("report_suite").alias("report_suite")))
-    modes = bounded_broadcast(t.shipping_mode.select("fulfillment_mode_key", "shipping_definition",
-                                                     "service_level_desc"))
+    modes = t.shipping_mode.select("fulfillment_mode_key", "shipping_definition", "service_level_desc")
     orders = t.order_header.filter(F.col("demand_ind") == 1).join(suites, "order_header_key", "left")
     rows = shipped_lines(t, window, orders=orders).join(modes, "fulfillment_mode_key", "left")
-    unit_keys = ["order_date", "webstore_key", "report_suite", "order_delivery_key", "delivery_status",
-                 "carrier_code", "fulfill_channel", "parcel_zone", "shipping_definition", "service_level_desc",
-                 "web_ord_num"]
+    unit_keys = [*(c for c in SUMMARY_KEYS if c not in ("presale_flg", "local_delivery_date")),
+                 "order_delivery_key", "delivery_status", "web_ord_num"]
     units = rows.groupBy(*unit_keys).agg(
         F.max("presale_flg").alias("presale_flg"),
         F.min("promise_date").alias("promise_date"),

@@ -14,13 +14,12 @@ where the planner can reuse it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope import config
 from orderscope.config import DateWindow
 from orderscope.functions.money import MONEY
-from orderscope.operators.joins import bounded_broadcast
 from orderscope.plans import delivery, vendor
 from orderscope.sources.tables import Tables
 
@@ -33,12 +32,22 @@ def _shipped_line_measures(t: Tables) -> DataFrame:
                  F.max("unit_cost").alias("ship_unit_cost")))
 
 
+def _parcels_per_order() -> Column:
+    """Distinct parcels of each row's order, in one pass over the rows.
+
+    An order has few parcels, so the set stays small.  Order numbers won't do
+    as a key: different orders can share one.
+    """
+    order = Window.partitionBy("order_header_key")
+    return F.size(F.collect_set("order_delivery_key").over(order)).cast("long")
+
+
 def _modes(t: Tables, prefix: str = "") -> DataFrame:
     m = t.shipping_mode.select("fulfillment_mode_key", "fulfillment_mode_code", "shipping_definition",
                                "service_level_desc")
     if prefix:
         m = m.select(*[F.col(c).alias(prefix + c) for c in m.columns])
-    return bounded_broadcast(m)
+    return m
 
 
 def otd_package_fact(t: Tables, window: DateWindow, *, partner_feed: bool = False) -> DataFrame:
@@ -68,10 +77,11 @@ def otd_package_fact(t: Tables, window: DateWindow, *, partner_feed: bool = Fals
                        "local_origin_scan_date", "local_delivery_date", "local_delivery_dttm")
                .join(delivery.carrier_pickup_dates(t).drop("pickup_missing"), "order_delivery_key", "left"))
     if partner_feed:
-        override = delivery.partner_delivery_override(t)
+        override = delivery.partner_deliveries(t)
         parcels = (parcels.drop("delivery_status_cd", "delivery_status", "local_delivery_date")
                    .join(override, "order_delivery_key", "left")
-                   .withColumn("partner_confirmed", F.coalesce("partner_confirmed", F.lit(0)).cast("long")))
+                   .withColumn("partner_confirmed", F.coalesce("partner_confirmed", F.lit(0)).cast("long"))
+                   .withColumn("local_delivery_dttm", F.coalesce("local_delivery_dttm", "partner_dttm")).drop("partner_dttm"))
     promise = delivery.promise_context(t, window).withColumnRenamed("tran_date", "order_date") \
         .withColumnRenamed("_order_id", "web_ord_num").withColumnRenamed("_sku", "product_id") \
         .withColumnRenamed("_webstore_key", "line_webstore_key")
@@ -88,7 +98,7 @@ def otd_package_fact(t: Tables, window: DateWindow, *, partner_feed: bool = Fals
     rows = rows.withColumn("start_promise_date", F.when(valid_start, F.col("start_promise_date")))
     flags = delivery.line_flag_columns()
     line_cost = F.round(F.col("ship_unit_cost") * F.col("orig_tot_units"), 2).cast(MONEY)
-    mins = ["web_ord_num", "order_fulfill_number", "cust_req_fulfillment_mode_key", "order_source_code",
+    mins = ["order_header_key", "web_ord_num", "order_fulfill_number", "cust_req_fulfillment_mode_key", "order_source_code",
             "order_date", "promise_date", "order_placed_dttm", "distribution_create_dttm", "first_alloc_date",
             "actual_shipped_date", "actual_shipped_dttm", "carrier_pickup_dttm", "local_origin_scan_date",
             "pickup_date", "local_delivery_date", "local_delivery_dttm", "order_status_desc", "delivery_status_cd",
@@ -135,10 +145,9 @@ def otd_package_fact(t: Tables, window: DateWindow, *, partner_feed: bool = Fals
         F.col("raw_start_promise_date").isNull().cast("long").alias("missing_start_promise"),
         F.col("carrier_pickup_dttm").isNull().cast("long").alias("missing_pickup"),
         F.col("local_delivery_date").isNull().cast("long").alias("missing_delivery"))
-    counts = (pkg.groupBy("web_ord_num").agg(F.count_distinct("order_delivery_key").alias("package_count")))
-    out = (pkg.join(counts, "web_ord_num", "left")
+    out = (pkg.withColumn("package_count", _parcels_per_order())
            .withColumn("multi_packages", F.when(F.col("package_count") > 1, "Y").otherwise("N"))
-           .drop("_open_range", "raw_start_promise_date"))
+           .drop("_open_range", "raw_start_promise_date", "order_header_key"))
     keys = ["order_delivery_key", "order_fulfill_key"]
     return out.select(*keys, *[c for c in out.columns if c not in keys])
 
@@ -170,9 +179,8 @@ def vendor_package_line_fact(t: Tables, window: DateWindow) -> DataFrame:
     def flag(c):
         return F.when(c, F.lit(1)).otherwise(F.lit(0)).cast("long")
 
-    counts = (rows.groupBy("web_ord_num").agg(F.count_distinct("order_delivery_key").alias("package_count")))
     cost = F.round(F.col("ship_unit_cost") * F.col("orig_tot_units"), 2).cast(MONEY)
-    return (rows.join(counts, "web_ord_num", "left")
+    return (rows.withColumn("package_count", _parcels_per_order())
             .select("order_delivery_key", "order_fulfill_key", "order_sku_key", "web_ord_num", "product_id",
                     "order_header_key", "webstore_key", "order_source_code", "order_fulfill_number",
                     "fulfill_vendor_key", "order_date", "promise_date", "click_dttm", "alloc_date",

@@ -50,10 +50,11 @@ def stage_segment_orders(spark: SparkSession, t: Tables, target: str, as_of: dt.
     return sinks.read_output(spark, target, SEGMENT_SCHEMA)
 
 
-def refresh_order_match(spark: SparkSession, t: Tables, target: str, window: DateWindow) -> None:
+def refresh_order_match(spark: SparkSession, t: Tables, target: str, window: DateWindow, staff_from: dt.date) -> None:
     """Recompute the order match for ``window`` and replace those dates in ``target``."""
-    rows = sinks.stage(spark, clickstream.order_match(t, window), "order-match")
-    sinks.replace_partitions(rows, target, ["match_date"])
+    rows = sinks.stage(spark, clickstream.complete_order_match(t, window, staff_from), "order-match")
+    dates = spark.createDataFrame([(window.start + dt.timedelta(days=k),) for k in range(window.days)], "match_date date")
+    sinks.replace_dates(rows, target, "match_date", dates)
 
 
 def order_match_refresh(spark: SparkSession, t: Tables, target: str, as_of: dt.date,
@@ -62,8 +63,8 @@ def order_match_refresh(spark: SparkSession, t: Tables, target: str, as_of: dt.d
     """Keep the order match table current: backfill it when absent, then rebuild the
     last ``days`` days before the run date so late hits and orders are absorbed."""
     if not sinks.path_exists(spark, target):
-        refresh_order_match(spark, t, target, backfill)
-    refresh_order_match(spark, t, target, config.lookback(as_of, days, include_today=False))
+        refresh_order_match(spark, t, target, backfill, backfill.start)
+    refresh_order_match(spark, t, target, config.lookback(as_of, days, include_today=False), backfill.start)
     return sinks.read_output(spark, target).select(*clickstream.order_match(t, backfill).columns)
 
 
@@ -80,7 +81,7 @@ def upsert_partitions(spark: SparkSession, target: str, source: DataFrame, keys:
     touched = changes.select(partition_col).union(moved_from).distinct()
     affected = current.join(touched, partition_col, "left_semi")
     rewritten = sinks.stage(spark, apply_upsert(affected, changes, keys), "upsert-partitions")
-    sinks.replace_partitions(rewritten, target, [partition_col])
+    sinks.replace_dates(rewritten, target, partition_col, touched)
     return changes
 
 
@@ -101,9 +102,11 @@ def order_marketing_refresh(spark: SparkSession, t: Tables, target: str, as_of:
     """
     if not sinks.path_exists(spark, target):
         prev = as_of - dt.timedelta(days=1)
-        first = marketing.order_marketing_summary(t, config.year_to_yesterday(prev), prev)
+        year = config.year_to_yesterday(prev)
+        first = marketing.order_marketing_summary(t, year, prev, clickstream.complete_order_match(t, year, year.start))
         sinks.replace_table(first, target, ["order_date"])
     window = config.lookback(as_of, days, include_today=False, clamp_to_fiscal_start=True)
-    recent = marketing.order_marketing_summary(t, window, as_of)
+    matched = clickstream.complete_order_match(t, window, config.fiscal_start(window.end))
+    recent = marketing.order_marketing_summary(t, window, as_of, matched)
     upsert_partitions(spark, target, recent, SUMMARY_KEYS, summary_compare_columns(), as_of, "order_date")
     return sinks.read_output(spark, target).select(*marketing.summary_columns())

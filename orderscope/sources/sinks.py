@@ -73,6 +73,25 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
        .partitionBy(*partition_by).parquet(path))
 
 
+def replace_dates(df: DataFrame, path: str, column: str, replaced: DataFrame) -> None:
+    """Replace the partitions named by ``replaced`` (one column) with the rows of ``df``.
+
+    A partition for which ``df`` has no rows ends up empty.  ``df`` must not
+    read from ``path``.  ``replaced`` holds dates, so it's small.
+    """
+    spark = df.sparkSession
+    stored: set = set()
+    if path_exists(spark, path):
+        wanted = replaced.toDF(column).distinct()
+        stored = {row[0] for row in read_output(spark, path, df.schema).select(column).distinct()
+                  .join(wanted, column, "left_semi").collect()}
+    replace_partitions(df, path, [column])
+    rest = df.drop(column)
+    for value in stored - {row[0] for row in df.select(column).distinct().collect()}:
+        # Written as a table of its own, an empty result replaces just that partition.
+        rest.limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     clustered(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
@@ -88,13 +107,6 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def register_table(spark: SparkSession, name: str, path: str, description: str | None = None) -> DataFrame:
-    """Register the Parquet table at ``path`` in the session catalog under ``name``."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet", description=description)
-    return spark.table(name)
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a result as a temporary view for SQL users."""
     df.createOrReplaceTempView(name)

@@ -4,10 +4,11 @@ error bounds of the sketches, and round trips of the incremental loads."""
 import datetime as dt
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderscope import config, jobs
-from orderscope.plans import clickstream, incremental, marketing
+from orderscope.plans import clickstream, marketing
 from orderscope.sources.tables import Tables
 
 
@@ -68,21 +69,14 @@ def test_audit_counts_match_rows(spark, sf_dir):
         assert all(r[f"flag_{s}"] in (None, 1) for r in rows)
 
 
-def test_order_match_refresh_round_trip(spark, sf_dir):
-    as_of = config.RECONCILIATION_WINDOW.end + dt.timedelta(days=1)
+@pytest.mark.parametrize("days", [1, 4])
+def test_order_match_refresh_equals_full_recompute(spark, sf_dir, days):
+    start, end = config.RECONCILIATION_WINDOW.start, config.RECONCILIATION_WINDOW.end
+    as_of = end + dt.timedelta(days=days)
     refreshed = jobs.order_match_refresh(spark, sf_dir, as_of=as_of)
-    t = Tables(spark, sf_dir)
-    look = config.lookback(as_of, include_today=False)
-    backfill = clickstream.order_match(t, config.RECONCILIATION_WINDOW)
-    recent = clickstream.order_match(t, look)
-
-    def bag(df):
-        return Counter(tuple(r) for r in df.collect())
-
-    inside = refreshed.filter(look.contains("match_date"))
-    outside = refreshed.filter(~look.contains("match_date"))
-    assert bag(inside) == bag(recent.filter(look.contains("match_date")))
-    assert bag(outside) == bag(backfill.filter(~look.contains("match_date")))
+    whole = config.DateWindow(start, as_of - dt.timedelta(days=1))
+    full = clickstream.complete_order_match(Tables(spark, sf_dir), whole, start)
+    assert Counter(map(tuple, refreshed.collect())) == Counter(map(tuple, full.select(*refreshed.columns).collect()))
 
 
 def test_marketing_refresh_is_idempotent(spark, sf_dir, tmp_path):
