@@ -212,4 +212,4 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", text
                 start = end
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*rest, text])
 
-    return rows.mapInArrow(run, rows.select("*", F.lit("").alias(text)).schema)
+    return rows.mapInArrow(run, rows.select("*", F.lit(None).cast("string").alias(text)).schema)

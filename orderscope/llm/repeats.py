@@ -95,7 +95,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bodies, pa.string()), pa.array(removed, batch.column(1).type)],
                                              names=["row", "text", "removed"])
 
-    return joined.mapInArrow(cut, rows.select("row", F.lit("").alias("text"), F.array().cast(
+    return joined.mapInArrow(cut, rows.select("row", F.lit(None).cast("string").alias("text"), F.array().cast(
         "array<struct<start:int,stop:int>>").alias("removed")).schema)
 
 
