@@ -31,10 +31,14 @@ from orderscope.llm import text as words_of
 
 BLANK = "▁"
 
-# Stretches that a worker remembers before it starts anew, and the longest of them.
-CACHED_STRETCHES = 800_000
+# A worker remembers the stretches used lately, up to twice this many and none that is longer, and pairs of pieces.
+CACHED_STRETCHES = 250_000
+CACHED_PAIRS = 500_000
 LONGEST_CACHED = 100
 
+# Pieces that are put together at once when decoding.
+DECODED_PIECES = 1_000_000
+
 
 class Vocabulary(NamedTuple):
     """What encoding needs of a model: normal pieces with scores, byte pieces, and the text of every id."""
@@ -67,17 +71,17 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 class Neighbours(dict):
-    """Whether merging leaves two pieces (by id) side by side when they meet in a text."""
+    """Whether merging leaves two pieces side by side when they meet in a text; keys hold both ids, 32 bits each."""
 
     def __init__(self, pieces: list[tuple[str, int, float]]):
         super().__init__()
         self.score = {piece: score for piece, _, score in pieces}
         self.piece = {k: piece for piece, k, _ in pieces}
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) > CACHED_STRETCHES:
+    def __missing__(self, pair: int) -> bool:
+        if len(self) > CACHED_PAIRS:
             self.clear()
-        first, second = self.piece[pair[0]], self.piece[pair[1]]
+        first, second = self.piece[pair >> 32], self.piece[pair & 0xFFFFFFFF]
         self[pair] = apart = self.merged(first + second) == [first, second]
         return apart
 
@@ -99,6 +103,7 @@ class Encoder(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.byte_ids = vocabulary.bytes
         pieces = [(piece.replace(BLANK, " "), k, score) for piece, k, score in vocabulary.pieces]
         self.automaton = ahocorasick.Automaton()
@@ -112,12 +117,14 @@ class Encoder(dict):
         self.fallback = min((score for _, _, score in pieces), default=-1.0) - 10
 
     def __missing__(self, stretch: str) -> bytes:
-        if stretch[-1] in self.tails and stretch[-2:-1].isalnum():
-            ids = self[stretch[:-1]] + self[stretch[-1]]
-        else:
+        ids = self.older.pop(stretch, None)
+        if ids is None:
+            if stretch[-1] in self.tails and stretch[-2:-1].isalnum():
+                return self[stretch[:-1]] + self[stretch[-1]]
             ids = np.array(self.best(stretch), np.int32).tobytes()
         if len(stretch) <= LONGEST_CACHED:
-            if len(self) > CACHED_STRETCHES:
+            if len(self) >= CACHED_STRETCHES:
+                self.older = dict(self)
                 self.clear()
             self[stretch] = ids
         return ids
@@ -136,7 +143,7 @@ class Encoder(dict):
                     score[done], last[done] = score[done - 1] + self.fallback, (1, -1)
             start = end + 1 - length
             total = score[start] + value
-            if total > score[end + 1] and (neighbours is None or last[start][1] < 0 or neighbours[last[start][1], k]):
+            if total > score[end + 1] and (neighbours is None or last[start][1] < 0 or neighbours[last[start][1] << 32 | k]):
                 score[end + 1], last[end + 1] = total, (length, k)
         while done < n:
             done += 1
@@ -198,9 +205,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", text
     at = rest.index(pieces)
     rows = rows.select(*(F.col(f"`{c}`") for c in rest))
 
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        lengths = np.nan_to_num(batch.column(at).value_lengths().to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // DECODED_PIECES)) + 1
+        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             ids = batch.column(at)
             flat = ids.flatten().to_numpy()
             ends = np.cumsum(np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)).tolist()
