@@ -17,7 +17,6 @@ back exactly.  Null texts have null pieces, empty texts none.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import ahocorasick
@@ -36,9 +35,6 @@ CACHED_STRETCHES = 250_000
 CACHED_PAIRS = 500_000
 LONGEST_CACHED = 100
 
-# Pieces that are put together at once when decoding.
-DECODED_PIECES = 1_000_000
-
 
 class Vocabulary(NamedTuple):
     """What encoding needs of a model: normal pieces with scores, byte pieces, and the text of every id."""
@@ -199,30 +195,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: li
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", text: str = "text") -> DataFrame:
-    """``rows`` with ``text`` put together from ``pieces``, in place of any column of that name."""
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.text)
-    rest = [c for c in rows.columns if c != text]
-    at = rest.index(pieces)
-    rows = rows.select(*(F.col(f"`{c}`") for c in rest))
-
-    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        lengths = np.nan_to_num(batch.column(at).value_lengths().to_numpy(zero_copy_only=False))
-        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // DECODED_PIECES)) + 1
-        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
-            yield batch.slice(start, stop - start)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        for batch in (part for whole in batches for part in parts(whole)):
-            ids = batch.column(at)
-            flat = ids.flatten().to_numpy()
-            ends = np.cumsum(np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)).tolist()
-            null = ids.is_null().to_pylist()
-            texts, start = [], 0
-            for end, missing in zip(ends, null):
-                body = b"".join(map(table.__getitem__, flat[start:end].tolist()))
-                texts.append(None if missing else body.decode("utf-8", "replace")[1:])
-                start = end
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*rest, text])
-
-    return rows.mapInArrow(run, rows.select("*", F.lit(None).cast("string").alias(text)).schema)
+    """``rows`` with ``text`` put together from ``pieces``, in place of any column of that name.
+
+    Ids outside the vocabulary have no text.  Bytes that form no character become U+FFFD.
+    """
+    # One folded literal, as hexadecimal digits: a piece may be a part of a character.
+    table = F.split(F.lit(",".join(piece.hex() for piece in vocabulary.text)), ",")
+    digits = F.array_join(F.transform(F.col(f"`{pieces}`"), lambda k: F.get(table, k)), "")
+    whole = F.make_valid_utf8(F.unhex(digits).cast("string"))
+    return rows.select(*(F.col(f"`{c}`") for c in rows.columns if c != text), F.substr(whole, F.lit(2)).alias(text))
