@@ -57,6 +57,7 @@ def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 _made: dict[str, object] = {}
+_asked: set[str] = set()
 
 
 class Words(NamedTuple):
@@ -175,7 +176,10 @@ def per_text(docs: DataFrame, compute: Callable[[pa.Array], list], fields: str,
                 columns = [pc.struct_field(row, [k]) for k in range(len(names) - 1)]
                 row = pa.StructArray.from_arrays(columns, [row.type.field(k).name for k in range(len(names) - 1)])
             for part in slices(texts):
+                _asked.clear()
                 new = compute(texts[part])
+                if not _asked:  # an earlier job's objects would only take memory from this one
+                    _made.clear()
                 yield pa.RecordBatch.from_arrays([row[part], *new], names=out)
 
     return rows.mapInArrow(run, schema)
@@ -183,6 +187,7 @@ def per_text(docs: DataFrame, compute: Callable[[pa.Array], list], fields: str,
 
 def once_per_worker(key: str, make: Callable[[], object]) -> object:
     """What ``make`` returns, made once in each Python worker and kept until another job asks."""
+    _asked.add(key)
     if key not in _made:
         _made.clear()
         _made[key] = make()
