@@ -216,7 +216,9 @@ def vendor_order_line_fact(t: Tables, window: DateWindow) -> DataFrame:
                                    "fulfill_vendor_name")
     declines = (vendor.line_declines(t).groupBy("order_sku_key", "order_fulfill_key")
                 .agg(F.sum("declined_units").alias("declined_units"),
-                     F.max("reason_code").alias("decline_reason_code")))
+                     F.max_by(F.struct("reason_code", "decline_reason_desc"), "reason_code").alias("reason"))
+                .select("order_sku_key", "order_fulfill_key", "declined_units",
+                        F.col("reason.reason_code").alias("decline_reason_code"), "reason.decline_reason_desc"))
     fulfilled = (vendor.line_fulfilled(t, window).groupBy("order_sku_key", "order_fulfill_key")
                  .agg(F.sum("fulfilled_units").alias("fulfilled_units"),
                       F.sum("fulfilled_amt").cast(MONEY).alias("fulfilled_amt"),

@@ -4,6 +4,7 @@ affected by order lines sold below cost in the vendor-direct channel."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,7 +101,7 @@ def _lines(t: Tables, window: DateWindow, basis: str) -> DataFrame:
     return negative_margin_lines(t, window).filter(F.col("basis") == basis)
 
 
-def _period_counts(t: Tables, window: DateWindow, *, null_when_empty: bool) -> DataFrame:
+def _period_counts(t: Tables, window: DateWindow, products: Sequence[int] | None, *, null_when_empty: bool) -> DataFrame:
     """Distinct customers per (store, product, margin) on the last day, per fiscal
     quarter and over the window.
 
@@ -114,8 +115,10 @@ def _period_counts(t: Tables, window: DateWindow, *, null_when_empty: bool) -> D
     for i, name in enumerate(config.QUARTER_NAMES, start=1):
         periods[f"q{i}"] = q == name
     keys = ["webstore_key", "product_id", "margin"]
-    per_customer = (_lines(t, window, "designated")
-                    .groupBy(*keys, "web_cust_num")
+    lines = _lines(t, window, "designated")
+    if products is not None:
+        lines = lines.filter(F.col("product_id").isin(list(products)))
+    per_customer = (lines.groupBy(*keys, "web_cust_num")
                     .agg(*[F.max(c.cast("int")).alias(f"in_{p}") for p, c in periods.items()]))
     cust = F.col("web_cust_num")
     aggs = []
@@ -128,14 +131,17 @@ def _period_counts(t: Tables, window: DateWindow, *, null_when_empty: bool) -> D
     return per_customer.groupBy(*keys).agg(*aggs).orderBy(*keys)
 
 
-def negative_margin_impact(t: Tables, window: DateWindow) -> DataFrame:
-    """Customers hit by loss-making VDC-designated lines: last day, quarters, window (0 when none)."""
-    return _period_counts(t, window, null_when_empty=False)
+def negative_margin_impact(t: Tables, window: DateWindow, products: Sequence[int] | None = None) -> DataFrame:
+    """Customers hit by loss-making VDC-designated lines: last day, quarters, window (0 when none).
+
+    ``products`` restricts the report to these product ids.
+    """
+    return _period_counts(t, window, products, null_when_empty=False)
 
 
-def negative_margin_history(t: Tables, window: DateWindow) -> DataFrame:
+def negative_margin_history(t: Tables, window: DateWindow, products: Sequence[int] | None = None) -> DataFrame:
     """As ``negative_margin_impact``, but a period without lines is NULL."""
-    return _period_counts(t, window, null_when_empty=True)
+    return _period_counts(t, window, products, null_when_empty=True)
 
 
 def negative_margin_daily(t: Tables, window: DateWindow) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope import config
@@ -107,6 +107,20 @@ def summary_columns(chains=config.ACQUISITION_CHAINS) -> list[str]:
              *[f"{c}_ind" for c in acquisition_columns(chains)], "created_date", "date_last_modified"])
 
 
+def first_source(column: str, sources: int, source: str = "_src") -> Column:
+    """Greatest value of a group's first source (0, 1, ...) that has one.
+
+    Rows without a value fall back on the next source, so a source that also
+    has such rows competes with the ones after it.
+    """
+    value = F.lit(None)
+    for number in reversed(range(sources)):
+        own = F.when(F.col(source) == number, F.col(column))
+        complete = F.min(F.when(F.col(source) == number, F.col(column).isNotNull()))
+        value = F.when(complete, F.max(own)).otherwise(F.greatest(F.max(own), value))
+    return value.alias(column)
+
+
 def order_marketing_summary(t: Tables, window: DateWindow, as_of: dt.date,
                             matched: DataFrame | None = None) -> DataFrame:
     """One marketing row per order combining four partial views of it.
@@ -115,7 +129,7 @@ def order_marketing_summary(t: Tables, window: DateWindow, as_of: dt.date,
     touches, the device profile and acquisition flags.  They are unioned and
     collapsed in one aggregate: each column takes its greatest value, and
     date, store and suite come from the first source, in that order, that has
-    a value.  ``matched`` is a stored order match table; without it the match
+    a value (see ``first_source``).  ``matched`` is a stored order match table; without it the match
     is computed over ``window``.
     """
     orders = t.order_header.filter(window.contains("order_date")).select(
@@ -148,9 +162,7 @@ def order_marketing_summary(t: Tables, window: DateWindow, as_of: dt.date,
                .unionByName(device, allowMissingColumns=True)
                .unionByName(acq, allowMissingColumns=True))
     first_of = ("order_date", "webstore_key", "report_suite")
-    aggs = []
-    for c in first_of:
-        aggs.append(F.coalesce(*[F.max(F.when(F.col("_src") == s, F.col(c))) for s in range(4)]).alias(c))
+    aggs = [first_source(c, 4) for c in first_of]
     others = [c for c in summary_columns() if c not in ("order_header_key", *first_of, "created_date",
                                                          "date_last_modified")]
     aggs += [F.max(c).alias(c) for c in others]

@@ -14,7 +14,7 @@ from orderscope.config import DateWindow
 from orderscope.functions import dates as D
 from orderscope.functions.text import browser_family
 from orderscope.operators.merge import apply_upsert, upsert_changed
-from orderscope.plans import clickstream, delivery, margin, vendor
+from orderscope.plans import clickstream, delivery, margin, marketing, vendor
 from orderscope.plans import incremental
 from orderscope.sources.tables import Tables, schema_of
 
@@ -278,3 +278,13 @@ def test_cluster_settings_scale_with_input():
     big = cluster_settings(100 * 1024 ** 4, total_cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert int(big["spark.sql.shuffle.partitions"]) == 409_600
+
+
+def test_first_source_with_a_value(spark):
+    rows = spark.createDataFrame(
+        [(1, 0, "a"), (1, 1, "z"),                  # the first source wins, whatever the second has
+         (2, 1, "b"), (2, 2, "z"),                  # the first source has no row
+         (3, 0, "a"), (3, 0, None), (3, 1, "b"),    # a row without a value falls back on the next source
+         (4, 0, None)], "k int, _src int, v string")
+    got = rows.groupBy("k").agg(marketing.first_source("v", 3)).collect()
+    assert {r.k: r.v for r in got} == {1: "a", 2: "b", 3: "b", 4: None}
