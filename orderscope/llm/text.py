@@ -102,9 +102,15 @@ def buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def words(texts: pa.Array, word_byte: np.ndarray = ALPHANUMERIC) -> Words:
     """Every run of ``word_byte`` bytes, hashed with A-Z in lower case."""
     data, offsets = buffer(texts)
-    inside = word_byte[data]
+    return words_within(data, offsets, word_byte[data])
+
+
+def words_within(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """Every run of bytes that are ``inside``, cut at the positions ``cuts`` too."""
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
     start = np.flatnonzero(inside & (~before | edge[:-1]))
     after = np.concatenate((inside[1:], [False])) if len(data) else inside
