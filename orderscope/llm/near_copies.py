@@ -7,12 +7,17 @@ Two texts agree in a row if they share these runs in the same order, which is
 the likelier the fewer edits lie between them.
 
 Texts that agree in a row, or in two neighbouring rows, form a group.  Within
-it each is compared only with the group's most typical text, the one whose
+it each is first compared with the group's most typical text, the one whose
 rows are shared most widely: for copies of one original, that is the original.
 A candidate counts when at least 80 % of both texts' five-word runs are shared
 and a banded alignment of their words needs edits for 20 % at most.  Classes
 are the connected components of these links.
 
+Texts of groups that still hold several classes, such as pages on a common
+template, are then compared with all others of their kind that can be alike.
+Sorted by how common they are, the first runs of two such texts must have one in
+common, which leaves out pairs that only share the template.
+
 Equal texts form one class from the start, null and empty texts included.
 Texts are told apart by 64-bit hashes.
 """
@@ -37,16 +42,24 @@ PICKED = 3
 SIMILARITY = 0.8
 
 
-def labelled_runs(found: words_of.Words, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
-    """(text, hash) of each text's word runs in order; a hash also tells how often the run occurred before.
+# Runs count as common from this many texts on, among one in ``SAMPLED`` texts.
+SAMPLED = 8
+COMMON = 4
+COMMON_RUNS = 1_000_000
 
-    A text with fewer words is one run.
-    """
+
+def word_runs(found: words_of.Words, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
+    """(text, hash) of each text's word runs in order; a text with fewer words is one run."""
     first = found.first()
     count = np.diff(first)
     start = np.flatnonzero(np.arange(len(found.doc)) <= np.maximum(first[1:] - run, first[:-1])[found.doc])
     doc = found.doc[start]
-    hashes = words_of.RangeHash(found.hash)(start, start + np.minimum(count[doc], run))
+    return doc, words_of.RangeHash(found.hash)(start, start + np.minimum(count[doc], run))
+
+
+def labelled_runs(found: words_of.Words, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' ``word_runs``, where a hash also tells how often the run occurred before."""
+    doc, hashes = word_runs(found, run)
     own = hashes ^ words_of.mix(doc.astype(np.uint64))
     order = np.argsort(own, kind="stable")
     again = np.concatenate(([False], own[order][1:] == own[order][:-1]))[:len(order)]
@@ -83,13 +96,17 @@ def sketches(texts: pa.Array, rows: int = ROWS, picked: int = PICKED) -> np.ndar
     return out
 
 
-def candidates(sketched: DataFrame) -> DataFrame:
-    """(a, b, agree): each text with the most typical text of each of its groups, and in how many rows both agree."""
+def groups(sketched: DataFrame) -> DataFrame:
+    """(key, version, count): the members of every group of at least two texts, and how many it has."""
     rows = F.transform("sketch", lambda value, row: F.xxhash64(value, row))
     pairs = F.transform("sketch", lambda value, row: F.xxhash64(value, F.element_at("sketch", (row + 1) % ROWS + 1), row))
     members = sketched.select("version", F.explode(F.concat(rows, pairs)).alias("key"))
     shared = members.groupBy("key").count().where("count > 1")
-    members = written(members.join(shared, "key").select("key", "version", "count"))
+    return written(members.join(shared, "key").select("key", "version", "count"))
+
+
+def candidates(sketched: DataFrame, members: DataFrame) -> DataFrame:
+    """(a, b, agree): each text with the most typical text of each of its groups, and in how many rows both agree."""
     typical = members.groupBy("version").agg(F.sum(F.log2("count")).alias("weight"))
     centres = (members.join(typical, "version").groupBy("key")
                .agg(F.max(F.struct("weight", "version")).getField("version").alias("centre")))
@@ -141,6 +158,64 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.mapInArrow(check, "a long, b long")
 
 
+def first_runs(texts: pa.Array, common: np.ndarray, often: np.ndarray, similarity: float = SIMILARITY) -> tuple[np.ndarray, ...]:
+    """(text, run, size, early) of the rarest runs of each text, of which it has ``size`` different ones.
+
+    ``common`` are sorted hashes of common runs and ``often`` their counts; the
+    result holds for any counts, good ones only make it more selective.  If two
+    texts share enough runs to be alike, one of the ``early`` runs of the text
+    with fewer runs is among those of the other.
+    """
+    doc, hashes = word_runs(words_of.words(texts))
+    count = np.zeros(len(hashes), np.int64)
+    if len(common):
+        place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+        count = np.where(common[place] == hashes, often[place], 0)
+    order = np.lexsort((hashes, count, doc))
+    doc, hashes = doc[order], hashes[order]
+    new = np.concatenate(([True], (doc[1:] != doc[:-1]) | (hashes[1:] != hashes[:-1])))[:len(doc)]
+    doc, hashes = doc[new], hashes[new]
+    size = np.bincount(doc, minlength=len(texts))[doc]
+    place = np.arange(len(doc)) - np.searchsorted(doc, doc)
+    # All but the first of these are fewer than what two alike texts must share.
+    some = place <= (1 - similarity) * size + 1e-6
+    early = place <= (1 - similarity) / (1 + similarity) * size + 1e-6
+    return doc[some], hashes[some], size[some], early[some]
+
+
+def unlinked_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b): texts of different ``classes`` (version, root) that can be alike, among those whose groups hold several."""
+    rooted = members.select("key", "version").join(classes, "version", "left").withColumn("root", F.coalesce("root", "version"))
+    several = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("key")
+    open_texts = written(rooted.join(several, "key", "left_semi").select("version", "root").distinct())
+    texts = written(docs.select("version", "text").join(open_texts.hint("merge"), "version").dropDuplicates(["version"]))
+
+    def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words_of.slices(batch.column(0)):
+                doc, hashes = word_runs(words_of.words(batch.column(0)[part]))
+                _, once = np.unique(hashes ^ words_of.mix(doc.astype(np.uint64)), return_index=True)
+                yield pa.RecordBatch.from_arrays([words_of.signed(hashes[once])], names=["run"])
+
+    common = (texts.where(F.pmod(F.xxhash64("version"), F.lit(SAMPLED)) == 0).select("text").mapInArrow(all_runs, "run long")
+              .groupBy("run").count().where(F.col("count") >= COMMON).orderBy(F.desc("count"), "run").limit(COMMON_RUNS).toArrow())
+    hashes, often = common["run"].to_numpy().view(np.uint64), common["count"].to_numpy()
+    order = np.argsort(hashes)
+    shared = docs.sparkSession.sparkContext.broadcast((hashes[order], often[order]))
+
+    def find(texts: pa.Array) -> list[pa.Array]:
+        doc, run, size, early = first_runs(texts, *shared.value)
+        each = pa.StructArray.from_arrays([words_of.signed(run), pa.array(size, pa.int32()), pa.array(early)], ["run", "size", "early"])
+        return [pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(texts) + 1)).astype(np.int32)), each)]
+
+    runs = (words_of.per_text(texts, find, "runs array<struct<run:long,size:int,early:boolean>>", keep=["version", "root"])
+            .select("row.*", F.explode("runs").alias("r")).select("version", "root", "r.*"))
+    a, b = runs.where("early").drop("early").alias("a"), runs.drop("early").alias("b")
+    can_be = ((F.col("a.run") == F.col("b.run")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.size") <= F.col("b.size"))
+              & (F.col("a.size") >= SIMILARITY * F.col("b.size") - 1e-6))
+    return a.join(b, can_be).select(F.greatest("a.version", "b.version").alias("a"), F.least("a.version", "b.version").alias("b")).distinct()
+
+
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """(version, root) of every text that belongs with another; ``docs`` are ``identified``."""
     def sketch(texts: pa.Array) -> list[pa.Array]:
@@ -150,7 +225,8 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 
     sketched = written(words_of.per_text(docs, sketch, "sketch array<long>", keep=["version"])
                        .where(F.element_at("sketch", 1) != 0).groupBy("row.version").agg(F.first("sketch").alias("sketch")))
-    found = written(candidates(sketched))
+    members = groups(sketched)
+    found = written(candidates(sketched, members))
     # Most texts join their class by their best candidate; others need a look only where they'd connect two classes.
     either = found.union(found.select("b", "a", "agree"))
     best = written(either.groupBy("a").agg(F.max(F.struct("agree", "b")).alias("best"))
@@ -162,7 +238,9 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
         rest = (rest.join(classes.toDF(side, f"root_{side}"), side, "left")
                 .withColumn(f"root_{side}", F.coalesce(f"root_{side}", side)))
     more = written(verified(written(rest.where("root_a <> root_b").select("a", "b")), docs))
-    return components(links.union(more))
+    links = links.union(more)
+    classes = written(components(links)).toDF("version", "root")
+    return components(links.union(verified(written(unlinked_pairs(members, classes, docs)), docs)))
 
 
 def with_classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
