@@ -106,3 +106,25 @@ def fiscal_quarter(c: Column | str, year_start: dt.date) -> Column:
         cond = n.between(i * config.QUARTER_DAYS, end)
         out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
     return out
+
+
+def fiscal_year_start(c: Column | str) -> Column:
+    """First day of the fiscal year that contains a date: the Sunday nearest to 1 February (see ``config.fiscal_year``)."""
+    d = as_date(c)
+
+    def start(year: Column) -> Column:
+        return week_start(F.make_date(year, F.lit(2), F.lit(4)))
+
+    this_year = start(F.year(d))
+    return F.when(d >= this_year, this_year).otherwise(start(F.year(d) - 1))
+
+
+def fiscal_week(c: Column | str) -> Column:
+    """Week of the fiscal year, Sunday to Saturday, from 1."""
+    return F.floor(F.datediff(as_date(c), fiscal_year_start(c)) / 7) + 1
+
+
+def quarter_of_week(week: Column | str) -> Column:
+    """'1QTR'..'4QTR' for 13 fiscal weeks each; the last also takes week 53."""
+    number = F.least(F.ceil(_col(week) * 7 / config.QUARTER_DAYS), F.lit(len(config.QUARTER_NAMES)))
+    return F.element_at(F.array(*map(F.lit, config.QUARTER_NAMES)), number.cast("int"))

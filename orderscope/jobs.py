@@ -8,12 +8,13 @@ DataFrame without collecting it.  Sinks are separate (see ``sources.sinks``).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope import config
-from orderscope.plans import (clickstream, delivery, facts, freight, incremental, ingest, inventory, margin, marketing,
-                              quality, scorecards, vendor)
+from orderscope.plans import (clickstream, delivery, demand, facts, freight, incremental, ingest, inventory, ledger, margin,
+                              marketing, prices, quality, reach, scorecards, vendor)
 from orderscope.sources import sinks
 from orderscope.streaming import segments, tracking
 from orderscope.sources.tables import Tables
@@ -238,6 +239,14 @@ def margin_alerts_all_banners(spark: SparkSession, data_dir: str, as_of: dt.date
     return margin.margin_alerts(Tables(spark, data_dir), as_of, config.BANNERS)
 
 
+def margin_loss_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return margin.margin_loss_spells(Tables(spark, data_dir))
+
+
+def order_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.order_price_check(Tables(spark, data_dir))
+
+
 def negative_margin_lines(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
     return margin.negative_margin_lines(Tables(spark, data_dir), _fiscal(as_of))
 
@@ -273,6 +282,16 @@ def store_eligibility_report(spark: SparkSession, data_dir: str, as_of: dt.date
     return inventory.store_eligibility_report(Tables(spark, data_dir), as_of)
 
 
+# --------------------------------------------------------- demand and customers
+
+def fiscal_demand_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.fiscal_demand_to_date(Tables(spark, data_dir))
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.customer_retention_cohorts(Tables(spark, data_dir))
+
+
 # ------------------------------------------------- loads, quality and streams
 # Jobs that write take their output folders as arguments; without them they
 # write to fresh folders under the session's shared checkpoint folder.
@@ -310,6 +329,29 @@ def ingest_site_hits(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return ingest.ingest_site_hits(spark, data_dir, out_dir or sinks.new_folder(spark, "ingest"))
 
 
+def ingest_order_marketing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return ingest.ingest_order_marketing(spark, data_dir, out_dir or sinks.new_folder(spark, "ingest"))
+
+
+def ledger_daily_refresh(spark: SparkSession, data_dir: str, target: str | None = None,
+                         loaded_before: Sequence[dt.datetime | None] = (dt.datetime(2024, 1, 15), None)) -> DataFrame:
+    """Daily ledger totals after one run per load time in ``loaded_before`` (None: everything loaded so far)."""
+    target = target or sinks.new_folder(spark, "ledger-totals")
+    for until in loaded_before:
+        totals = ledger.refresh_daily_totals(spark, Tables(spark, data_dir).line_txn, target, until)
+    return totals
+
+
+def product_customer_reach(spark: SparkSession, data_dir: str, summaries: str | None = None,
+                           as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    """Customers per product for each week of the fiscal year; adds the days that ``summaries`` lacks first."""
+    summaries = summaries or sinks.new_folder(spark, "product-reach")
+    year = _fiscal(as_of)
+    first = year.start - dt.timedelta(days=7 * max(reach.PERIODS))
+    reach.add_days(spark, Tables(spark, data_dir), summaries, config.DateWindow(first, year.end))
+    return reach.product_customer_reach(sinks.read_output(spark, summaries, reach.REACH_SCHEMA), year)
+
+
 def order_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.order_reference_check(Tables(spark, data_dir))
 

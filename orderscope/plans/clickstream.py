@@ -74,8 +74,7 @@ def _pairs(t: Tables, window: DateWindow) -> DataFrame:
     status = (F.when(F.col("test_order_flg") == "Y", F.lit("test order"))
               .when(has_order & has_hit, F.lit("match"))
               .when(has_order, F.lit("clk missing"))
-              .when(has_hit, F.lit("ods missing"))
-              .otherwise(F.lit("no match")))
+              .otherwise(F.lit("ods missing")))
     return (j.select("*",
                      F.coalesce("order_date", "tran_date").alias("match_date"),
                      F.coalesce("order_date_key", "date_id").alias("date_key"),
@@ -202,10 +201,12 @@ def order_match(t: Tables, window: DateWindow, staff_window: DateWindow | None =
         *[F.max(c).alias(c.lstrip("_")) for c in PURCHASE_ATTRIBUTES],
         F.sum("units").alias("units"),
         *[F.sum(c).cast(MONEY).alias(c) for c in PURCHASE_MEASURES if c != "units"])
-    flags = segment_flags(t, window).withColumnRenamed("tran_date", "match_date") \
-        .withColumnRenamed("_webstore_key", "webstore_key").withColumnRenamed("_order_id", "order_id")
+    # Hits without a store keep their segments: NULL matches NULL here.
+    flags = segment_flags(t, window)
+    same_order = ((rolled["match_date"] == flags["tran_date"]) & (rolled["order_id"] == flags["_order_id"])
+                  & rolled["webstore_key"].eqNullSafe(flags["_webstore_key"]))
     staff = employee_orders(t, staff_window or window).withColumnRenamed("_order_id", "order_id")
-    return (rolled.join(flags, ["match_date", "webstore_key", "order_id"], "left")
+    return (rolled.join(flags, same_order, "left").drop("tran_date", "_webstore_key", "_order_id")
             .join(staff, "order_id", "left")
             .select(*keys, *[c for c in rolled.columns if c not in keys],
                     *[f"flag_{s}" for s in config.ORDER_SEGMENTS], "employee_flg"))

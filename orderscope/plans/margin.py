@@ -14,6 +14,7 @@ from orderscope.config import DateWindow
 from orderscope.functions import dates as D
 from orderscope.functions.money import MONEY
 from orderscope.operators.reshape import pivot_renamed, unpivot_groups
+from orderscope.operators.runs import with_positions, with_runs
 from orderscope.sources.tables import Tables, snapshot_day
 
 # Per-banner measures of the catalog snapshot and their types.
@@ -75,6 +76,27 @@ def margin_alerts(t: Tables, day: dt.date, banners=config.WEB_BANNERS) -> DataFr
                                     "current_margin")
 
 
+def margin_loss_spells(t: Tables, banners=config.BANNERS) -> DataFrame:
+    """Unbroken runs of catalog days on which a product sold at a loss for a banner.
+
+    A day on which the product is missing from the catalog ends a run; a day on
+    which there was no catalog at all doesn't.  ``still_open`` marks runs that
+    last to the latest catalog.  Only loss-making rows are shuffled.
+    """
+    margins = [F.struct(F.lit(b).cast("long").alias("webstore_key"), F.col(f"b{b}_current_margin").alias("margin"))
+               for b in banners]
+    catalog = with_positions(t.catalog_snapshot, "inv_date", "day_number", "last_day")
+    losses = (catalog.select("inv_date", "product_id", "day_number", "last_day", F.inline(F.array(*margins)))
+              .filter(F.col("margin") < 0))
+    keys = ["webstore_key", "product_id"]
+    first, last = F.min("day_number"), F.max("day_number")
+    return (with_runs(losses, keys, "day_number", "run").groupBy(*keys, "run")
+            .agg(F.min("inv_date").alias("loss_start"), F.max("inv_date").alias("loss_end"),
+                 (last - first + 1).cast("long").alias("loss_days"), F.min("margin").alias("worst_margin"),
+                 (last == F.max("last_day")).cast("long").alias("still_open"))
+            .drop("run"))
+
+
 def negative_margin_lines(t: Tables, window: DateWindow) -> DataFrame:
     """Lines sold below cost, under the 'designated' basis (designated VDC) and the
     'fulfilled' basis (shipped by a VDC fulfilment); a line can appear under both."""

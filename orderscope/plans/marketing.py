@@ -38,13 +38,17 @@ def touch_attribution(t: Tables, window: DateWindow) -> DataFrame:
 
 
 def order_device_profile(t: Tables, window: DateWindow) -> DataFrame:
-    """Device, browser and market of each order from its same-day hits."""
+    """Device, browser and market of each order from its same-day hits in the same store.
+
+    Stores number their orders independently, so a hit without a store belongs to no order.
+    """
     orders = t.order_header.filter(window.contains("order_date")).select(
-        "order_header_key", F.col("web_ord_num").alias("_order_id"), F.col("order_date").alias("tran_date"))
+        "order_header_key", F.col("web_ord_num").alias("_order_id"), F.col("order_date").alias("tran_date"),
+        F.col("webstore_key").alias("_webstore_key"))
     hits = (t.site_hit.filter(window.contains("tran_date") & F.col("_order_id").isNotNull())
-            .select("_order_id", "tran_date", "_report_suite", "browser_name", "device_name", "device_type",
+            .select("_order_id", "tran_date", "_webstore_key", "_report_suite", "browser_name", "device_name", "device_type",
                     "visit_num", "geo_dma_name"))
-    g = orders.join(hits, ["_order_id", "tran_date"]).groupBy("order_header_key").agg(
+    g = orders.join(hits, ["_order_id", "tran_date", "_webstore_key"]).groupBy("order_header_key").agg(
         F.max("_report_suite").alias("report_suite"), F.max("browser_name").alias("browser_name"),
         F.max("device_name").alias("device_name"), F.max("device_type").alias("device_type"),
         F.max("visit_num").alias("visit_num"), F.max("geo_dma_name").alias("geo_dma_name"))
@@ -96,7 +100,7 @@ MATCH_FLAGS = {  # summary column -> order match column
     "computer_tablet_flag": "flag_computer_tablet", "mobile_flag": "flag_mobile", "aos_flag": "flag_aos",
     "app_main_flag": "flag_app_main", "app_second_flag": "flag_app_second",
 }
-SUMMARY_EXCLUDED_STATUSES = ("ods missing", "no match", "test order")
+SUMMARY_EXCLUDED_STATUSES = ("ods missing", "test order")
 
 
 def summary_columns(chains=config.ACQUISITION_CHAINS) -> list[str]:

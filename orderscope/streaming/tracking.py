@@ -1,53 +1,86 @@
-"""Streaming parcel tracker: the latest known status of each tracking number.
+"""Streaming parcel tracker: a table with the latest known status of each tracking number.
 
-A keyed streaming aggregation keeps one state row per tracking number.  Each
-micro-batch's updated keys are written to the status log under their batch id
-(replacing that batch on a replay), and readers take each key's row from the
-latest batch.  Replays after a failure therefore never double count.
+The query keeps no state of its own.  Each micro-batch is summed up per
+tracking number and merged into the stored table, which is split into buckets
+by tracking number: only buckets with new events are read and rewritten.
+
+The merged buckets are first written whole beside the table, together with the
+batch number, and then moved into it.  A batch that is repeated after a
+failure finds them there and moves them again instead of merging twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.sources import sinks
 from orderscope.streaming.sources import stream_table
 
+STATUS_COLUMNS = ("tracking_number", "last_event_dttm", "last_status", "delivered", "events")
 STATUS_SCHEMA = ("tracking_number STRING, last_event_dttm TIMESTAMP_NTZ, last_status STRING, delivered BIGINT, "
-                 "events BIGINT, batch_id BIGINT")
+                 "events BIGINT, bucket INT")
+
+# Buckets of a status table; the number is fixed for a table's life.  About 100 MB each is a good size.
+BUCKETS = 16
+
+
+def merged(statuses: DataFrame) -> DataFrame:
+    """One row per tracking number from partial ones: the latest event's status (ties: the greatest), whether any
+    event says delivered, and the number of events."""
+    return (statuses.groupBy("tracking_number")
+            .agg(F.max(F.struct("last_event_dttm", "last_status")).alias("last"), F.max("delivered").alias("delivered"),
+                 F.sum("events").alias("events"))
+            .select("tracking_number", "last.*", "delivered", "events"))
 
 
 def status_aggregate(events: DataFrame) -> DataFrame:
-    """Per tracking number: latest event time and its status (ties: greatest status),
-    whether any event says delivered, and the number of events."""
-    return (events.groupBy("tracking_number")
-            .agg(F.max(F.struct("event_dttm", "status_description")).alias("last"),
-                 F.max((F.upper("status_description") == "DELIVERED").cast("long")).alias("delivered"),
-                 F.count(F.lit(1)).alias("events"))
-            .select("tracking_number", F.col("last.event_dttm").alias("last_event_dttm"),
-                    F.col("last.status_description").alias("last_status"), "delivered", "events"))
+    """The status of each tracking number among ``events``."""
+    return merged(events.select("tracking_number", F.col("event_dttm").alias("last_event_dttm"),
+                                F.col("status_description").alias("last_status"),
+                                (F.upper("status_description") == "DELIVERED").cast("long").alias("delivered"),
+                                F.lit(1).cast("long").alias("events")))
+
+
+def bucket_of(tracking_number: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(tracking_number), F.lit(buckets)).cast("int")
 
 
 def latest_status(spark: SparkSession, table: str) -> DataFrame:
-    """The keyed status table: each tracking number's row of its latest batch."""
-    log = sinks.read_output(spark, table, STATUS_SCHEMA)
-    latest = log.groupBy("tracking_number").agg(
-        F.max_by(F.struct("last_event_dttm", "last_status", "delivered", "events"), "batch_id").alias("s"))
-    return latest.select("tracking_number", "s.*")
+    """The status table: one row per tracking number."""
+    return sinks.read_output(spark, table, STATUS_SCHEMA).select(*STATUS_COLUMNS)
 
 
-def run_tracking_status(spark: SparkSession, data_dir: str, table: str, checkpoint: str) -> DataFrame:
-    """Drain the available tracking events into the status table and return it."""
+def staged_batch(spark: SparkSession, staged: str) -> int | None:
+    """Number of the batch whose merged buckets are completely written to ``staged``."""
+    if not sinks.path_exists(spark, f"{staged}/_SUCCESS"):
+        return None
+    row = sinks.read_output(spark, staged, f"{STATUS_SCHEMA}, batch BIGINT").select("batch").first()
+    return row.batch if row else None
+
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table))
+def apply_batch(events: DataFrame, batch: int, table: str, buckets: int = BUCKETS) -> None:
+    """Merge a micro-batch into ``table``; doing so again changes nothing while it is the latest one."""
+    spark, staged = events.sparkSession, f"{table}-staged"
+    if staged_batch(spark, staged) != batch:
+        new = status_aggregate(events).withColumn("bucket", bucket_of("tracking_number", buckets)).persist()
+        touched = [row.bucket for row in new.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        stored = sinks.read_output(spark, table, STATUS_SCHEMA).filter(F.col("bucket").isin(touched))
+        rows = merged(stored.unionByName(new)).withColumn("bucket", bucket_of("tracking_number", buckets))
+        rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(staged)
+        new.unpersist()
+    rows = sinks.read_output(spark, staged, f"{STATUS_SCHEMA}, batch BIGINT").drop("batch")
+    sinks.replace_partitions(rows, table, ["bucket"])
 
-    events = stream_table(spark, data_dir, "tracking_event")
-    query = (status_aggregate(events).writeStream.outputMode("update")
-             .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+
+def run_tracking_status(spark: SparkSession, data_dir: str, table: str, checkpoint: str,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Drain the available tracking events into the status table and return it."""
+    sinks.create_table(spark, table, STATUS_SCHEMA, ["bucket"])
+    query = (stream_table(spark, data_dir, "tracking_event", files_per_batch).writeStream
+             .foreachBatch(lambda events, batch: apply_batch(events, batch, table))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return latest_status(spark, table)
