@@ -18,6 +18,11 @@ def unit_cost(average: Column | str = "sku_average_cost", current: Column | str
                       F.col(current) if isinstance(current, str) else current)
 
 
+def cost_of(units: Column, cost: Column) -> Column:
+    """units x cost of one, in cents."""
+    return (units.cast("decimal(20,0)") * cost).cast(MONEY)
+
+
 def capped(value: Column, cap: Column) -> Column:
     """value, but no more than cap; NULL value stays NULL and a NULL cap leaves value as is."""
     return F.when(value > cap, cap).otherwise(value)

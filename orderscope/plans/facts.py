@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from orderscope import config
 from orderscope.config import DateWindow
-from orderscope.functions.money import MONEY
+from orderscope.functions import dates as D
+from orderscope.functions.money import MONEY, capped, cost_of, prorate, unit_cost
 from orderscope.plans import delivery, vendor
 from orderscope.sources.tables import Tables
 
@@ -98,15 +99,12 @@ def otd_package_fact(t: Tables, window: DateWindow, *, partner_feed: bool = Fals
     rows = rows.withColumn("start_promise_date", F.when(valid_start, F.col("start_promise_date")))
     flags = delivery.line_flag_columns()
     line_cost = F.round(F.col("ship_unit_cost") * F.col("orig_tot_units"), 2).cast(MONEY)
-    mins = ["order_header_key", "web_ord_num", "order_fulfill_number", "cust_req_fulfillment_mode_key", "order_source_code",
-            "order_date", "promise_date", "order_placed_dttm", "distribution_create_dttm", "first_alloc_date",
-            "actual_shipped_date", "actual_shipped_dttm", "carrier_pickup_dttm", "local_origin_scan_date",
-            "pickup_date", "local_delivery_date", "local_delivery_dttm", "order_status_desc", "delivery_status_cd",
-            "delivery_status", "tracking_number", "sci_tc_lpn_id", "fulfill_organization_hierarchy_id",
-            "fulfill_vendor_key", "ship_state", "ship_zip", "fulfill_channel", "fulfillment_location_cd",
-            "first_distribution_ind", "distribution_fulfill_status", "shipping_definition", "service_level_desc",
-            "fulfillment_mode_code", "carrier_billed_weight_lbs", "carrier_code", "parcel_zone",
-            "package_type_descr"]
+    # What describes a package is the same on all its lines, or the earliest counts.
+    per_line = {"order_sku_key", "product_id", "units", "revenue", "ship_unit_cost", "orig_tot_units", "po_box_cd", "clearance_type_key",
+                "web_special_order_flg", "hot_market_flg", "presale_flg", "start_promise_date", "line_webstore_key"}
+    greatest = ["demand_ind", "sa_shown", "calendar_offset", "order_dmd_units", "order_dmd_amt", "order_dmd_sku_cnt"]
+    mins = [c for c in rows.columns if c not in per_line and c not in greatest and c != "partner_confirmed"
+            and not c.startswith("req_") and c not in ("order_delivery_key", "order_fulfill_key", "fulfillment_mode_key", "first_alloc_dttm")]
     aggs = [F.min(c).alias(c) for c in mins]
     aggs += [F.min("req_shipping_definition").alias("cust_req_shipping_definition"),
              F.min("line_webstore_key").alias("webstore_key"),
@@ -114,10 +112,7 @@ def otd_package_fact(t: Tables, window: DateWindow, *, partner_feed: bool = Fals
              F.max(F.col("start_promise_date").isNull().cast("int")).alias("_open_range"),
              F.min(delivery.address_type_expr()).alias("address_type"),
              *[F.max(c).alias(n) for n, c in flags.items()],
-             F.max("demand_ind").alias("demand_ind"),
-             F.max("sa_shown").alias("sa_shown"), F.max("calendar_offset").alias("calendar_offset"),
-             F.max("order_dmd_units").alias("order_dmd_units"), F.max("order_dmd_amt").alias("order_dmd_amt"),
-             F.max("order_dmd_sku_cnt").alias("order_dmd_sku_cnt"),
+             *[F.max(c).alias(c) for c in greatest],
              F.sum("units").alias("units"), F.sum("revenue").cast(MONEY).alias("revenue"),
              F.sum(line_cost).cast(MONEY).alias("cost")]
     if partner_feed:
@@ -199,34 +194,88 @@ def vendor_package_line_fact(t: Tables, window: DateWindow) -> DataFrame:
                     (F.col("revenue") - cost).cast(MONEY).alias("margin")))
 
 
+def _line_activity(t: Tables, window: DateWindow) -> DataFrame:
+    """All that the ledger says about each (line, fulfilment), from one pass over it.
+
+    Lines ordered in ``window`` come along as the struct ``line``.  Cancels have
+    no fulfilment, so they stand in a row of their own.
+    """
+    source = F.col("order_source_code")
+    reportable = t.order_header.select("order_header_key", (source.isNotNull() & (source != "RESHIP")).alias("reportable"))
+    lines = t.order_line.filter(window.contains("order_date")).join(reportable, "order_header_key", "left")
+    line = F.struct("order_header_key", "web_ord_num", "product_id", "order_date", "designated_ff_channel",
+                    "web_special_order_flg", "order_sku_status_desc", "orig_tot_units", "orig_tot_extended_amt",
+                    unit_cost().alias("unit_cost"), "reportable")
+    ledger = t.line_txn.select("txn_id", "txn_type", "order_sku_key", "order_fulfill_key", "order_delivery_key", "txn_date",
+                               "units", "amount", "unit_cost", "decline_units", "reason_code", "reason_desc",
+                               "vdc_estimated_ship_dttm").distinct()
+    txns = ledger.join(lines.select("order_sku_key", line.alias("line")), "order_sku_key")
+    ordered, price = F.col("line.orig_tot_units"), F.col("line.orig_tot_extended_amt")
+    alloc = F.col("txn_type") == "ALLOC"
+    declined = alloc & F.col("reason_code").isNotNull()
+    shipped = (F.col("txn_type") == "SHIP") & window.contains("txn_date") & F.col("order_delivery_key").isNotNull()
+    cancelled = ((F.col("txn_type") == "CANCEL") & window.contains("txn_date")
+                 & F.col("line.designated_ff_channel").isin(config.VENDOR_CHANNEL, "MULT"))
+    net = F.col("units") - F.coalesce("decline_units", F.lit(0))
+    reason = F.struct(F.coalesce("reason_code", F.lit("Unk")).alias("code"), F.coalesce("reason_desc", F.lit("Unk")).alias("text"))
+    return txns.groupBy("order_sku_key", "order_fulfill_key").agg(
+        F.first("line").alias("line"),
+        F.collect_set(F.when(alloc, F.struct(F.col("txn_date").alias("alloc_date"),
+                                             F.col("vdc_estimated_ship_dttm").alias("est_ship_dttm")))).alias("allocations"),
+        F.sum(F.when(declined, F.col("decline_units"))).alias("declined_units"),
+        F.max(F.when(declined, F.struct("reason_code", "reason_desc"))).alias("decline"),
+        F.sum(F.when(alloc, net)).alias("net_units"), F.sum(F.when(alloc, prorate(price, net, ordered))).alias("net_amt"),
+        F.sum(F.when(alloc, cost_of(net, F.col("line.unit_cost")))).alias("net_cost"),
+        F.sum(F.when(shipped, F.col("units"))).alias("fulfilled_units"),
+        F.sum(F.when(shipped, F.col("amount"))).cast(MONEY).alias("fulfilled_amt"),
+        F.sum(F.when(shipped, cost_of(F.col("units"), F.col("unit_cost")))).cast(MONEY).alias("fulfilled_cost"),
+        F.sum(F.when(cancelled, capped(F.col("units"), ordered))).alias("cancelled_units"),
+        F.sum(F.when(cancelled, capped(F.col("amount"), price))).alias("cancelled_amt"),
+        F.max(F.when(cancelled, reason["code"])).alias("cancel_code"), F.max(F.when(cancelled, reason["text"])).alias("cancel_text"))
+
+
 def vendor_order_line_fact(t: Tables, window: DateWindow) -> DataFrame:
     """One row per vendor allocation with the line's vendor, demand, cancels, declines,
     open and fulfilled units and amounts.
 
     Line-level figures (demand, cancels, open) repeat on each of a line's
     allocation rows, so they must not be summed across allocations.
+
+    The ledger is read and shuffled once; sums over a line are windows over its
+    few fulfilments.
     """
-    spine = (vendor.ship_deadline(t)
-             .join(t.order_line.filter(window.contains("order_date"))
-                   .select("order_sku_key", "order_header_key", "web_ord_num", "product_id", "order_date",
-                           "designated_ff_channel",
-                           F.coalesce("web_special_order_flg", F.lit("N")).alias("web_special_order_flg")),
-                   "order_sku_key"))
-    vendors = t.fulfillment.select("order_fulfill_key", "fulfill_vendor_key", "fulfill_vendor_number",
-                                   "fulfill_vendor_name")
-    declines = (vendor.line_declines(t).groupBy("order_sku_key", "order_fulfill_key")
-                .agg(F.sum("declined_units").alias("declined_units"),
-                     F.max_by(F.struct("reason_code", "decline_reason_desc"), "reason_code").alias("reason"))
-                .select("order_sku_key", "order_fulfill_key", "declined_units",
-                        F.col("reason.reason_code").alias("decline_reason_code"), "reason.decline_reason_desc"))
-    fulfilled = (vendor.line_fulfilled(t, window).groupBy("order_sku_key", "order_fulfill_key")
-                 .agg(F.sum("fulfilled_units").alias("fulfilled_units"),
-                      F.sum("fulfilled_amt").cast(MONEY).alias("fulfilled_amt"),
-                      F.sum("fulfilled_cost").cast(MONEY).alias("fulfilled_cost")))
-    open_lines = vendor.open_orders(t, window)
-    return (spine.join(vendors, "order_fulfill_key", "left")
-            .join(vendor.line_demand(t, window).drop("unit_cost"), "order_sku_key", "left")
-            .join(vendor.line_cancels(t, window), "order_sku_key", "left")
-            .join(declines, ["order_sku_key", "order_fulfill_key"], "left")
-            .join(open_lines, "order_sku_key", "left")
-            .join(fulfilled, ["order_sku_key", "order_fulfill_key"], "left"))
+    fulfilments = t.fulfillment.select("order_fulfill_key", "fulfill_channel", "distribution_fulfill_status_cd", "fulfill_vendor_key",
+                                       "fulfill_vendor_number", "fulfill_vendor_name")
+    rows = _line_activity(t, window).join(fulfilments, "order_fulfill_key", "left")
+    status, designated = F.col("line.order_sku_status_desc"), F.col("line.designated_ff_channel")
+    by_vendor = (F.col("fulfill_channel") == config.VENDOR_CHANNEL) & (F.size("allocations") > 0)
+    still_open = F.coalesce(by_vendor & F.col("distribution_fulfill_status_cd").isin(*config.OPEN_FULFILL_STATUSES)
+                            & (status.isNull() | ~status.isin(*config.CLOSED_LINE_STATUSES)), F.lit(False))
+    unallocated = (designated == config.VENDOR_CHANNEL) & status.isin(*config.OPEN_LINE_STATUSES)
+    line = Window.partitionBy("order_sku_key")
+    cost, units = F.col("line.unit_cost"), F.col("line.orig_tot_units")
+
+    def open_value(net: str, whole: Column) -> Column:
+        """What is open of the line: its open allocations, or all of it if it waits for one."""
+        allocated = F.sum(F.when(still_open, F.col(net))).over(line)
+        return F.when(F.col("line.reportable"), F.when(F.max(still_open).over(line), allocated).when(unallocated, whole))
+
+    measured = rows.select(
+        "*", by_vendor.alias("by_vendor"),
+        F.sum("cancelled_units").over(line).alias("cancel_units"), F.sum("cancelled_amt").over(line).cast(MONEY).alias("cancel_amt"),
+        F.max("cancel_code").over(line).alias("cancel_reason_code"), F.max("cancel_text").over(line).alias("cancel_reason_desc"),
+        open_value("net_units", units).alias("open_units"),
+        open_value("net_amt", F.col("line.orig_tot_extended_amt")).cast(MONEY).alias("open_amt"),
+        open_value("net_cost", cost_of(units, cost)).cast(MONEY).alias("open_cost"))
+    return (measured.filter("by_vendor").select("*", F.inline("allocations"))
+            .select("order_sku_key", "order_fulfill_key", "alloc_date", "est_ship_dttm",
+                    D.ship_deadline("est_ship_dttm").alias("ship_deadline"), D.grace_deadline("est_ship_dttm").alias("grace_deadline"),
+                    *[f"line.{c}" for c in ("order_header_key", "web_ord_num", "product_id", "order_date", "designated_ff_channel")],
+                    F.coalesce("line.web_special_order_flg", F.lit("N")).alias("web_special_order_flg"),
+                    "fulfill_vendor_key", "fulfill_vendor_number", "fulfill_vendor_name",
+                    units.alias("demand_units"), F.col("line.orig_tot_extended_amt").alias("demand_amt"),
+                    cost_of(units, cost).alias("demand_cost"),
+                    "cancel_units", "cancel_amt", cost_of(F.col("cancel_units"), cost).alias("cancel_cost"), "cancel_reason_code",
+                    "cancel_reason_desc", "declined_units", F.col("decline.reason_code").alias("decline_reason_code"),
+                    F.col("decline.reason_desc").alias("decline_reason_desc"), "open_units", "open_amt", "open_cost",
+                    "fulfilled_units", "fulfilled_amt", "fulfilled_cost"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderscope import config
 from orderscope.config import DateWindow
 from orderscope.functions import dates as D
-from orderscope.functions.money import MONEY, capped, prorate, unit_cost
+from orderscope.functions.money import MONEY, capped, cost_of, prorate, unit_cost
 from orderscope.operators.dedup import one_per_key
 from orderscope.sources.tables import Tables
 
@@ -27,8 +27,7 @@ def _vendor_fulfilments(t: Tables) -> DataFrame:
 
 
 def _cost(units: str | F.Column) -> F.Column:
-    u = F.col(units) if isinstance(units, str) else units
-    return (u.cast("decimal(20,0)") * unit_cost()).cast(MONEY)
+    return cost_of(F.col(units) if isinstance(units, str) else units, unit_cost())
 
 
 def ship_deadline(t: Tables, grace_all_days: bool = False) -> DataFrame:
