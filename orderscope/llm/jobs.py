@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.llm import near_copies as near_copies_of
-from orderscope.llm import decontamination, katz, near_lines, pieces, quality, repeats, token_counts, toxicity, vectors
+from orderscope.llm import (decontamination, hard_negatives, katz, near_lines, pieces, quality, ranked_search, repeats, token_counts,
+                            token_files, toxicity, vectors)
+from orderscope.session import shared_dir
 
 TOKEN_LIMIT = 2048
 
+# Ends each document in token files.
+END_ID = 2
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -98,3 +104,23 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     model, scored = katz.score_documents(read(spark, data_dir, "documents"), fold("doc_id", 10) != 0)
     return scored.select("row.doc_id", (fold("row.doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def tokenised_corpus(spark: SparkSession, data_dir: str, tokenizer: str | None = None, path: str | None = None) -> DataFrame:
+    """Write all documents as token files, and return each one's place, length and checksum as read back from them."""
+    path = path or f"{shared_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    token_files.write_tokens(read(spark, data_dir, "documents"), tokenizer or tokenizer_file("byte_bpe_50k.json"), path, END_ID)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                                                       F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that share most with each benchmark item."""
+    return ranked_search.best_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), 10)
+
+
+def negatives_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every 100th vector.  Every 7th vector counts under the next label, as a share of wrong ones."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors_ = read(spark, data_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(vectors_, F.col("vec_id") % 100 == 0)
