@@ -49,13 +49,14 @@ def pack(numbers: np.ndarray) -> Packed:
             step = min(reach, COUNTS[s] - reach)
             widest[:len(widest) - step] = np.maximum(widest[:-step], widest[step:])
             reach += step
-        np.copyto(choice, np.uint8(s), where=widest <= WIDTHS[s])
+        # Held as 15 - s, so that the greatest is the one that holds the most.
+        np.maximum(choice, (widest <= np.uint8(WIDTHS[s])).view(np.uint8) * np.uint8(15 - s), out=choice)
     # Then one word of every block at a time.
     place, open_, found = np.arange(blocks) * stride, np.arange(blocks), []
     end = place + size
     while len(open_):
         start = place[open_]
-        selector = choice[start]
+        selector = np.where(choice[start], 15 - choice[start], 0)
         found.append((start, selector))
         place[open_] = start + COUNTS[selector]
         open_ = open_[place[open_] < end[open_]]

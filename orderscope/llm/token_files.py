@@ -10,6 +10,7 @@ so any document's place in the whole corpus is known without reading tokens.
 from __future__ import annotations
 
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,11 +47,12 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int, text:
         part, first = TaskContext.get().partitionId(), 0
         for batch in batches:
             for some in words_of.slices(batch.column(1)):
-                coded = [encoder.encode(body) for body in batch.column(1)[some].to_pylist()]
-                for ids in coded:
+                ids, ends = array("I"), [0]  # takes lists of numbers faster than numpy does
+                for body in batch.column(1)[some].to_pylist():
+                    ids.extend(encoder.encode(body))
                     ids.append(end_id)
-                lengths = np.array([len(ids) for ids in coded], np.int64)
-                packed = simple8b.pack(np.concatenate([np.array(ids, np.uint32) for ids in coded]))
+                    ends.append(len(ids))
+                lengths, packed = np.diff(ends), simple8b.pack(np.frombuffer(ids, np.uint32))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([part], pa.int32()), pa.array([first], pa.int64()),
                     pa.ListArray.from_arrays(pa.array([0, len(lengths)], pa.int32()), batch.column(0)[some]),
