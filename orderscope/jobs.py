@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderscope import config
+from orderscope import config, reports
 from orderscope.plans import (clickstream, delivery, demand, facts, freight, incremental, ingest, inventory, ledger, margin,
                               marketing, prices, quality, reach, scorecards, vendor)
 from orderscope.sources import sinks
@@ -391,3 +391,8 @@ def cancel_reasons_weekly(spark: SparkSession, data_dir: str, as_of: dt.date = c
 
 def open_order_aging(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
     return vendor.open_order_aging(Tables(spark, data_dir), _fiscal(as_of), as_of)
+
+
+def sql_reports_by_run_date(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    """Size of each SQL report for the run date, the day before and the day after."""
+    return reports.report_sizes(Tables(spark, data_dir), [as_of + dt.timedelta(days=k) for k in (-1, 0, 1)])

@@ -194,44 +194,93 @@ def vendor_package_line_fact(t: Tables, window: DateWindow) -> DataFrame:
                     (F.col("revenue") - cost).cast(MONEY).alias("margin")))
 
 
-def _line_activity(t: Tables, window: DateWindow) -> DataFrame:
-    """All that the ledger says about each (line, fulfilment), from one pass over it.
+def vendor_transactions(t: Tables) -> DataFrame:
+    """Each ledger transaction with its order line as the struct ``line`` and what it adds to the line's lifecycle.
 
-    Lines ordered in ``window`` come along as the struct ``line``.  Cancels have
-    no fulfilment, so they stand in a row of their own.
+    Values that a transaction has no say in are NULL.  Repeated ledger rows are copies and count once.
     """
-    source = F.col("order_source_code")
+    source, status = F.col("order_source_code"), F.col("order_sku_status_desc")
     reportable = t.order_header.select("order_header_key", (source.isNotNull() & (source != "RESHIP")).alias("reportable"))
-    lines = t.order_line.filter(window.contains("order_date")).join(reportable, "order_header_key", "left")
+    by_vendor = F.col("designated_ff_channel") == config.VENDOR_CHANNEL
     line = F.struct("order_header_key", "web_ord_num", "product_id", "order_date", "designated_ff_channel",
-                    "web_special_order_flg", "order_sku_status_desc", "orig_tot_units", "orig_tot_extended_amt",
-                    unit_cost().alias("unit_cost"), "reportable")
+                    F.coalesce("web_special_order_flg", F.lit("N")).alias("web_special_order_flg"),
+                    F.col("orig_tot_units").alias("units"), F.col("orig_tot_extended_amt").alias("amt"), unit_cost().alias("unit_cost"),
+                    cost_of(F.col("orig_tot_units"), unit_cost()).alias("cost"), "reportable",
+                    (status.isNull() | ~status.isin(*config.CLOSED_LINE_STATUSES)).alias("is_open"),
+                    (by_vendor & status.isin(*config.OPEN_LINE_STATUSES)).alias("awaits_vendor"))
+    lines = t.order_line.join(reportable, "order_header_key", "left").select("order_sku_key", "order_date", line.alias("line"))
     ledger = t.line_txn.select("txn_id", "txn_type", "order_sku_key", "order_fulfill_key", "order_delivery_key", "txn_date",
                                "units", "amount", "unit_cost", "decline_units", "reason_code", "reason_desc",
-                               "vdc_estimated_ship_dttm").distinct()
-    txns = ledger.join(lines.select("order_sku_key", line.alias("line")), "order_sku_key")
-    ordered, price = F.col("line.orig_tot_units"), F.col("line.orig_tot_extended_amt")
+                               F.col("vdc_estimated_ship_dttm").alias("est_ship_dttm")).distinct()
     alloc = F.col("txn_type") == "ALLOC"
     declined = alloc & F.col("reason_code").isNotNull()
-    shipped = (F.col("txn_type") == "SHIP") & window.contains("txn_date") & F.col("order_delivery_key").isNotNull()
-    cancelled = ((F.col("txn_type") == "CANCEL") & window.contains("txn_date")
-                 & F.col("line.designated_ff_channel").isin(config.VENDOR_CHANNEL, "MULT"))
+    shipped = (F.col("txn_type") == "SHIP") & F.col("order_delivery_key").isNotNull()
+    cancelled = (F.col("txn_type") == "CANCEL") & F.col("line.designated_ff_channel").isin(config.VENDOR_CHANNEL, "MULT")
     net = F.col("units") - F.coalesce("decline_units", F.lit(0))
-    reason = F.struct(F.coalesce("reason_code", F.lit("Unk")).alias("code"), F.coalesce("reason_desc", F.lit("Unk")).alias("text"))
-    return txns.groupBy("order_sku_key", "order_fulfill_key").agg(
-        F.first("line").alias("line"),
-        F.collect_set(F.when(alloc, F.struct(F.col("txn_date").alias("alloc_date"),
-                                             F.col("vdc_estimated_ship_dttm").alias("est_ship_dttm")))).alias("allocations"),
-        F.sum(F.when(declined, F.col("decline_units"))).alias("declined_units"),
-        F.max(F.when(declined, F.struct("reason_code", "reason_desc"))).alias("decline"),
-        F.sum(F.when(alloc, net)).alias("net_units"), F.sum(F.when(alloc, prorate(price, net, ordered))).alias("net_amt"),
-        F.sum(F.when(alloc, cost_of(net, F.col("line.unit_cost")))).alias("net_cost"),
-        F.sum(F.when(shipped, F.col("units"))).alias("fulfilled_units"),
-        F.sum(F.when(shipped, F.col("amount"))).cast(MONEY).alias("fulfilled_amt"),
-        F.sum(F.when(shipped, cost_of(F.col("units"), F.col("unit_cost")))).cast(MONEY).alias("fulfilled_cost"),
-        F.sum(F.when(cancelled, capped(F.col("units"), ordered))).alias("cancelled_units"),
-        F.sum(F.when(cancelled, capped(F.col("amount"), price))).alias("cancelled_amt"),
-        F.max(F.when(cancelled, reason["code"])).alias("cancel_code"), F.max(F.when(cancelled, reason["text"])).alias("cancel_text"))
+    allocation = F.struct(F.col("txn_date").alias("alloc_date"), "est_ship_dttm", D.ship_deadline("est_ship_dttm").alias("ship_deadline"),
+                          D.grace_deadline("est_ship_dttm").alias("grace_deadline"))
+    measures = {
+        "allocation": (alloc, allocation), "net_units": (alloc, net),
+        "net_amt": (alloc, prorate(F.col("line.amt"), net, F.col("line.units"))), "net_cost": (alloc, cost_of(net, F.col("line.unit_cost"))),
+        "declined_units": (declined, F.col("decline_units")), "decline": (declined, F.struct("reason_code", "reason_desc")),
+        "fulfilled_units": (shipped, F.col("units")), "fulfilled_amt": (shipped, F.col("amount")),
+        "fulfilled_cost": (shipped, cost_of(F.col("units"), F.col("unit_cost"))),
+        "cancel_units": (cancelled, capped(F.col("units"), F.col("line.units"))),
+        "cancel_amt": (cancelled, capped(F.col("amount"), F.col("line.amt"))),
+        "cancel_reason_code": (cancelled, F.coalesce("reason_code", F.lit("Unk"))),
+        "cancel_reason_desc": (cancelled, F.coalesce("reason_desc", F.lit("Unk"))),
+    }
+    return ledger.join(lines, "order_sku_key").select("order_sku_key", "order_fulfill_key", "order_date", "txn_date", "line",
+                                                      *[F.when(when, value).alias(name) for name, (when, value) in measures.items()])
+
+
+def vendor_fulfilments(t: Tables) -> DataFrame:
+    """Fulfilments by a vendor, and whether their allocations are still open."""
+    return t.fulfillment.filter(F.col("fulfill_channel") == config.VENDOR_CHANNEL).select(
+        "order_fulfill_key", "fulfill_vendor_key", "fulfill_vendor_number", "fulfill_vendor_name",
+        F.col("distribution_fulfill_status_cd").isin(*config.OPEN_FULFILL_STATUSES).alias("pending"))
+
+
+# The vendor order-line fact over ``vendor_transactions`` and ``vendor_fulfilments``, for lines ordered, and shipped or
+# cancelled, from :first through :last.  It is SQL, so that SQL users can call it with a run date of their own.
+VENDOR_ORDER_LINE_FACT = """
+WITH activity AS (  -- one row per line and fulfilment; cancels have no fulfilment
+    SELECT order_sku_key, order_fulfill_key, first(line) AS line, collect_set(allocation) AS allocations, sum(net_units) AS net_units,
+           sum(net_amt) AS net_amt, sum(net_cost) AS net_cost, sum(declined_units) AS declined_units, max(decline) AS decline,
+           sum(fulfilled_units) FILTER (WHERE recent) AS fulfilled_units, sum(fulfilled_amt) FILTER (WHERE recent) AS fulfilled_amt,
+           sum(fulfilled_cost) FILTER (WHERE recent) AS fulfilled_cost, sum(cancel_units) FILTER (WHERE recent) AS cancel_units,
+           sum(cancel_amt) FILTER (WHERE recent) AS cancel_amt, max(cancel_reason_code) FILTER (WHERE recent) AS cancel_reason_code,
+           max(cancel_reason_desc) FILTER (WHERE recent) AS cancel_reason_desc
+    FROM (SELECT *, txn_date BETWEEN :first AND :last AS recent FROM {transactions} WHERE order_date BETWEEN :first AND :last)
+    GROUP BY order_sku_key, order_fulfill_key
+), vendors AS (
+    SELECT *, coalesce(pending AND line.is_open AND size(allocations) > 0, false) AS waiting
+    FROM activity LEFT JOIN {fulfilments} USING (order_fulfill_key)
+), lines AS (  -- sums over a line are windows over its few fulfilments
+    SELECT order_sku_key, order_fulfill_key, line, allocations, fulfill_vendor_key, fulfill_vendor_number, fulfill_vendor_name, pending,
+           declined_units, decline, fulfilled_units, fulfilled_amt, fulfilled_cost,
+           sum(cancel_units) OVER whole AS cancel_units, sum(cancel_amt) OVER whole AS cancel_amt,
+           max(cancel_reason_code) OVER whole AS cancel_reason_code, max(cancel_reason_desc) OVER whole AS cancel_reason_desc,
+           max(waiting) OVER whole AS allocated, sum(CASE WHEN waiting THEN net_units END) OVER whole AS net_units,
+           sum(CASE WHEN waiting THEN net_amt END) OVER whole AS net_amt, sum(CASE WHEN waiting THEN net_cost END) OVER whole AS net_cost
+    FROM vendors WINDOW whole AS (PARTITION BY order_sku_key)
+), rows AS (
+    SELECT *, inline(allocations) FROM lines WHERE pending IS NOT NULL
+)
+SELECT order_sku_key, order_fulfill_key, alloc_date, est_ship_dttm, ship_deadline, grace_deadline, line.order_header_key, line.web_ord_num,
+       line.product_id, line.order_date, line.designated_ff_channel, line.web_special_order_flg, fulfill_vendor_key,
+       fulfill_vendor_number, fulfill_vendor_name, line.units AS demand_units, line.amt AS demand_amt, line.cost AS demand_cost,
+       cancel_units, CAST(cancel_amt AS DECIMAL(18, 2)) AS cancel_amt,
+       CAST(CAST(cancel_units AS DECIMAL(20, 0)) * line.unit_cost AS DECIMAL(18, 2)) AS cancel_cost, cancel_reason_code, cancel_reason_desc,
+       declined_units, decline.reason_code AS decline_reason_code, decline.reason_desc AS decline_reason_desc,
+       CASE WHEN line.reportable AND allocated THEN net_units WHEN line.reportable AND line.awaits_vendor THEN line.units END AS open_units,
+       CAST(CASE WHEN line.reportable AND allocated THEN net_amt WHEN line.reportable AND line.awaits_vendor THEN line.amt END
+            AS DECIMAL(18, 2)) AS open_amt,
+       CAST(CASE WHEN line.reportable AND allocated THEN net_cost WHEN line.reportable AND line.awaits_vendor THEN line.cost END
+            AS DECIMAL(18, 2)) AS open_cost,
+       fulfilled_units, CAST(fulfilled_amt AS DECIMAL(18, 2)) AS fulfilled_amt, CAST(fulfilled_cost AS DECIMAL(18, 2)) AS fulfilled_cost
+FROM rows
+"""
 
 
 def vendor_order_line_fact(t: Tables, window: DateWindow) -> DataFrame:
@@ -239,43 +288,8 @@ def vendor_order_line_fact(t: Tables, window: DateWindow) -> DataFrame:
     open and fulfilled units and amounts.
 
     Line-level figures (demand, cancels, open) repeat on each of a line's
-    allocation rows, so they must not be summed across allocations.
-
-    The ledger is read and shuffled once; sums over a line are windows over its
-    few fulfilments.
+    allocation rows, so they must not be summed across allocations.  The
+    ledger is read and shuffled once.
     """
-    fulfilments = t.fulfillment.select("order_fulfill_key", "fulfill_channel", "distribution_fulfill_status_cd", "fulfill_vendor_key",
-                                       "fulfill_vendor_number", "fulfill_vendor_name")
-    rows = _line_activity(t, window).join(fulfilments, "order_fulfill_key", "left")
-    status, designated = F.col("line.order_sku_status_desc"), F.col("line.designated_ff_channel")
-    by_vendor = (F.col("fulfill_channel") == config.VENDOR_CHANNEL) & (F.size("allocations") > 0)
-    still_open = F.coalesce(by_vendor & F.col("distribution_fulfill_status_cd").isin(*config.OPEN_FULFILL_STATUSES)
-                            & (status.isNull() | ~status.isin(*config.CLOSED_LINE_STATUSES)), F.lit(False))
-    unallocated = (designated == config.VENDOR_CHANNEL) & status.isin(*config.OPEN_LINE_STATUSES)
-    line = Window.partitionBy("order_sku_key")
-    cost, units = F.col("line.unit_cost"), F.col("line.orig_tot_units")
-
-    def open_value(net: str, whole: Column) -> Column:
-        """What is open of the line: its open allocations, or all of it if it waits for one."""
-        allocated = F.sum(F.when(still_open, F.col(net))).over(line)
-        return F.when(F.col("line.reportable"), F.when(F.max(still_open).over(line), allocated).when(unallocated, whole))
-
-    measured = rows.select(
-        "*", by_vendor.alias("by_vendor"),
-        F.sum("cancelled_units").over(line).alias("cancel_units"), F.sum("cancelled_amt").over(line).cast(MONEY).alias("cancel_amt"),
-        F.max("cancel_code").over(line).alias("cancel_reason_code"), F.max("cancel_text").over(line).alias("cancel_reason_desc"),
-        open_value("net_units", units).alias("open_units"),
-        open_value("net_amt", F.col("line.orig_tot_extended_amt")).cast(MONEY).alias("open_amt"),
-        open_value("net_cost", cost_of(units, cost)).cast(MONEY).alias("open_cost"))
-    return (measured.filter("by_vendor").select("*", F.inline("allocations"))
-            .select("order_sku_key", "order_fulfill_key", "alloc_date", "est_ship_dttm",
-                    D.ship_deadline("est_ship_dttm").alias("ship_deadline"), D.grace_deadline("est_ship_dttm").alias("grace_deadline"),
-                    *[f"line.{c}" for c in ("order_header_key", "web_ord_num", "product_id", "order_date", "designated_ff_channel")],
-                    F.coalesce("line.web_special_order_flg", F.lit("N")).alias("web_special_order_flg"),
-                    "fulfill_vendor_key", "fulfill_vendor_number", "fulfill_vendor_name",
-                    units.alias("demand_units"), F.col("line.orig_tot_extended_amt").alias("demand_amt"),
-                    cost_of(units, cost).alias("demand_cost"),
-                    "cancel_units", "cancel_amt", cost_of(F.col("cancel_units"), cost).alias("cancel_cost"), "cancel_reason_code",
-                    "cancel_reason_desc", "declined_units", F.col("decline.reason_code").alias("decline_reason_code"),
-                    F.col("decline.reason_desc").alias("decline_reason_desc"), "open_units", "open_amt", "open_cost",
-                    "fulfilled_units", "fulfilled_amt", "fulfilled_cost"))
+    return t.spark.sql(VENDOR_ORDER_LINE_FACT, {"first": window.start, "last": window.end},
+                       transactions=vendor_transactions(t), fulfilments=vendor_fulfilments(t))

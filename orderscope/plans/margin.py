@@ -44,28 +44,30 @@ def _banner_groups(banners) -> dict:
     return groups
 
 
-def catalog_by_banner(t: Tables, day: dt.date, banners=config.BANNERS, extra=()) -> DataFrame:
-    """One snapshot day as one row per (product, banner); a banner with no values is skipped."""
-    snap = snapshot_day(t.catalog_snapshot, day).dropDuplicates(["inv_date", "product_id"])
+def catalog_by_banner(t: Tables, day: dt.date | None, banners=config.BANNERS, extra=()) -> DataFrame:
+    """One snapshot day (None: all) as one row per (product, banner); a banner with no values is skipped."""
+    days = t.catalog_snapshot if day is None else snapshot_day(t.catalog_snapshot, day)
+    snap = days.dropDuplicates(["inv_date", "product_id"])
     return unpivot_groups(snap, ["inv_date", "product_id", *extra], "banner_key", _banner_groups(banners),
                           BANNER_MEASURES).withColumn("banner_key", F.col("banner_key").cast("long"))
 
 
-def margin_watchlist(t: Tables, as_of: dt.date, banners=config.WEB_BANNERS) -> DataFrame:
-    """Yesterday's vendor- and web-eligible products selling at a loss or on clearance."""
-    day = as_of - dt.timedelta(days=1)
+def watchlist_days(t: Tables, day: dt.date | None = None, banners=config.WEB_BANNERS) -> DataFrame:
+    """Vendor- and web-eligible products selling at a loss or on clearance on each catalog day, or on ``day`` only."""
     rows = catalog_by_banner(t, day, banners, extra=("vdc_sku_eligible_flg", *PRODUCT_ATTRIBUTES))
     keep = ((F.col("vdc_sku_eligible_flg") == "Y") & (F.col("web_eligibility") == "Y")
             & ((F.col("current_margin") < 0) | (F.col("clearance_type_flag") == "Y")))
     label = F.lit("NONE")
     for b, name in reversed(list(BANNER_LABELS.items())):
         label = F.when(F.col("banner_key") == b, F.lit(name)).otherwise(label)
-    return (rows.filter(keep)
-            .select("product_id", "product_number", "banner_key", label.alias("banner_label"), "current_margin",
-                    "clearance_type_flag",
-                    F.when(F.col("current_margin") < 0, 1).otherwise(0).cast("long").alias("negative_margin"),
-                    *PRODUCT_ATTRIBUTES[1:])
-            .orderBy("product_number"))
+    return rows.filter(keep).select(
+        "inv_date", "product_id", "product_number", "banner_key", label.alias("banner_label"), "current_margin", "clearance_type_flag",
+        F.when(F.col("current_margin") < 0, 1).otherwise(0).cast("long").alias("negative_margin"), *PRODUCT_ATTRIBUTES[1:])
+
+
+def margin_watchlist(t: Tables, as_of: dt.date, banners=config.WEB_BANNERS) -> DataFrame:
+    """Yesterday's watchlist (see ``watchlist_days``)."""
+    return watchlist_days(t, as_of - dt.timedelta(days=1), banners).drop("inv_date").orderBy("product_number")
 
 
 def margin_alerts(t: Tables, day: dt.date, banners=config.WEB_BANNERS) -> DataFrame:

@@ -12,9 +12,10 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from orderscope import config, jobs
+from orderscope import config, jobs, reports
 from orderscope.config import DateWindow
 from orderscope.functions import dates as D
+from orderscope.functions.sql import register_sql_functions
 from orderscope.plans import clickstream, demand, ingest, ledger, margin, marketing, prices, reach
 from orderscope.sources import sinks
 from orderscope.sources.tables import Tables
@@ -229,3 +230,20 @@ def test_customer_reach_is_close_and_grows_by_day(spark, tmp_path):
             estimate = r[f"customers_{weeks}w"]
             assert estimate == exact if exact <= 100 else abs(estimate - exact) <= 0.1 * exact
         assert r.lines_13w == sum(p == r.product_id and day <= min(r.week_end, d(2023, 4, 1)) for p, day, _ in buys)
+
+
+def test_sql_reports_give_the_rows_of_the_jobs(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    reports.register_reports(Tables(spark, path))
+    for name in reports.REPORTS:
+        for day in (d(2024, 1, 28), d(2024, 1, 20)):
+            called, job = spark.sql(f"SELECT * FROM {name}(DATE'{day}')"), getattr(jobs, name)(spark, path, as_of=day)
+            assert called.dtypes == job.dtypes
+            assert Counter(map(str, called.collect())) == Counter(map(str, job.collect()))
+
+
+def test_sql_fiscal_year_start_agrees_with_the_calendar(spark):
+    register_sql_functions(spark)
+    days = [d(2019, 12, 25) + DAY * k for k in range(0, 3000, 3)]
+    out = spark.createDataFrame([(x,) for x in days], "x date").selectExpr("x", "fiscal_year_start(x) AS start").collect()
+    assert all(r.start == config.fiscal_start(r.x) for r in out)
