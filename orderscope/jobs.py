@@ -58,6 +58,10 @@ def promise_context(spark: SparkSession, data_dir: str, as_of: dt.date = config.
     return delivery.promise_context(Tables(spark, data_dir), _fiscal(as_of))
 
 
+def shown_promise_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.shown_promise_accuracy(Tables(spark, data_dir))
+
+
 def delivery_speed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivery_speed_buckets(Tables(spark, data_dir))
 
@@ -128,6 +132,10 @@ def vendor_ship_compliance_weekly(spark: SparkSession, data_dir: str) -> DataFra
     return vendor.vendor_ship_compliance_weekly(Tables(spark, data_dir))
 
 
+def vendor_stock_shortfall(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return vendor.vendor_stock_shortfall(Tables(spark, data_dir), _fiscal(as_of), as_of)
+
+
 def freight_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return freight.freight_split(Tables(spark, data_dir))
 
@@ -195,6 +203,10 @@ def order_match_audit(spark: SparkSession, data_dir: str,
     return clickstream.order_match_audit(clickstream.order_match(Tables(spark, data_dir), window))
 
 
+def order_revenue_reconciliation(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return clickstream.order_revenue_reconciliation(Tables(spark, data_dir), _fiscal(as_of))
+
+
 # ------------------------------------------------------------------ marketing
 
 def touch_attribution(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
@@ -284,6 +296,14 @@ def store_eligibility_report(spark: SparkSession, data_dir: str, as_of: dt.date
 
 # --------------------------------------------------------- demand and customers
 
+def late_delivery_reorder_effect(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    return demand.late_delivery_reorder_effect(Tables(spark, data_dir), _fiscal(as_of).end)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.products_bought_together(Tables(spark, data_dir))
+
+
 def fiscal_demand_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.fiscal_demand_to_date(Tables(spark, data_dir))
 

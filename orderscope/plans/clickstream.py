@@ -65,7 +65,7 @@ def _pairs(t: Tables, window: DateWindow) -> DataFrame:
     """Orders and purchase hits paired within one day; every pair and leftover, classified."""
     orders = reconcilable_orders(t, window).select(
         "order_header_key", "web_ord_num", "webstore_key", "order_date", "order_date_key", "test_order_flg",
-        "order_source_code")
+        "order_source_code", "order_dmd_amt")
     hits = purchase_hits(t, window)
     j = full_outer_band_join(orders, hits, [("webstore_key", "_webstore_key"), ("web_ord_num", "_order_id")],
                              "order_date", "tran_date", 1)
@@ -191,12 +191,14 @@ def complete_order_match(t: Tables, window: DateWindow, staff_from: dt.date) ->
     return order_match(t, DateWindow(window.start - day, window.end + day), staff).filter(window.contains("match_date"))
 
 
+MATCH_KEYS = ("match_date", "date_key", "webstore_key", "order_id", "order_header_key", "status", "visit_id")
+
+
 def order_match(t: Tables, window: DateWindow, staff_window: DateWindow | None = None) -> DataFrame:
     """The order match table: one row per date, store, order, order key, status and
     visit, with purchase attributes, sums, 1-or-NULL segment flags and a staff flag."""
-    pairs = _pairs(t, window)
-    keys = ["match_date", "date_key", "webstore_key", "order_id", "order_header_key", "status", "visit_id"]
-    rolled = pairs.groupBy(*keys).agg(
+    keys = list(MATCH_KEYS)
+    rolled = _pairs(t, window).groupBy(*keys).agg(
         F.max("order_source_code").alias("order_source_code"),
         *[F.max(c).alias(c.lstrip("_")) for c in PURCHASE_ATTRIBUTES],
         F.sum("units").alias("units"),
@@ -218,3 +220,28 @@ def order_match_audit(matched: DataFrame) -> DataFrame:
                        F.count(F.lit(1)).alias("rows"),
                        *[F.count(f"flag_{s}").alias(f"flag_{s}_rows") for s in config.ORDER_SEGMENTS],
                        F.count("employee_flg").alias("employee_rows"))
+
+
+def order_revenue_reconciliation(t: Tables, window: DateWindow) -> DataFrame:
+    """Per date and store: demand and tracked revenue of matched orders, and what either side misses.
+
+    Test orders are left out.  Pairs are summed per order first, so that an
+    order's own amount counts once however many hits and visits it has.
+    """
+    orders = (_pairs(t, window).filter(F.col("status") != "test order")
+              .groupBy("match_date", "webstore_key", "status", "order_id", "order_header_key")
+              .agg(F.coalesce(F.max("order_dmd_amt"), F.lit(0)).alias("demand"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("tracked")))
+
+    def count(status: str, differing: bool = False):
+        rows = F.col("status") == status
+        return F.count(F.when(rows & (F.col("demand") != F.col("tracked")) if differing else rows, F.lit(1)))
+
+    def total(status: str, amount: str):
+        return F.sum(F.when(F.col("status") == status, F.col(amount)).otherwise(0)).cast(MONEY)
+
+    # One order key has one order number; orders the order system doesn't know have a number only.
+    return orders.groupBy(F.col("match_date").alias("tran_date"), "webstore_key").agg(
+        count("match").alias("matched_orders"), total("match", "demand").alias("demand_amt"), total("match", "tracked").alias("tracked_amt"),
+        count("match", differing=True).alias("differing_orders"),
+        count("clk missing").alias("untracked_orders"), total("clk missing", "demand").alias("untracked_amt"),
+        count("ods missing").alias("unknown_orders"), total("ods missing", "tracked").alias("unknown_amt"))

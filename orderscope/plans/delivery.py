@@ -419,3 +419,30 @@ def otd_exec_summary(t: Tables, window: DateWindow) -> DataFrame:
 def otd_presale_channels(t: Tables, window: DateWindow) -> DataFrame:
     """Channel and presale flag of every executive summary row, repeats kept."""
     return otd_exec_summary(t, window).select("fulfill_channel", "presale_flg")
+
+
+def shipped_parcels(t: Tables) -> DataFrame:
+    """Distinct (order, line, parcel) of all shipments but store pickups, with the parcel's delivery date."""
+    shipped = (t.line_txn.filter((F.col("txn_type") == "SHIP") & (F.col("order_delivery_key") != -1))
+               .select("order_header_key", "order_sku_key", "order_delivery_key").distinct())
+    return shipped.join(t.parcel.select("order_delivery_key", "local_delivery_date"), "order_delivery_key")
+
+
+def shown_promise_accuracy(t: Tables) -> DataFrame:
+    """Per order month and promise marker: shipped lines whose goods arrived by the date the site showed at purchase.
+
+    The latest date shown counts, and the latest delivery of a line's parcels.
+    """
+    line = ["web_ord_num", "product_id", "webstore_key", "order_date"]
+    shown = (t.site_hit.filter(F.col("shown_promise_date").isNotNull() & F.col("_order_id").isNotNull())
+             .groupBy(*[F.col(hit).alias(name) for hit, name in zip(("_order_id", "_sku", "_webstore_key", "tran_date"), line)])
+             .agg(F.max("shown_promise_date").alias("shown"), F.max("sa_shown").alias("sa_shown")))
+    arrived = F.col("local_delivery_date")
+    delivered = shipped_parcels(t).groupBy("order_sku_key").agg(
+        F.when(F.count(arrived) == F.count(F.lit(1)), F.max(arrived)).alias("delivered"))
+    rows = (t.order_line.select("order_sku_key", *line).join(shown, line).join(delivered, "order_sku_key")
+            .withColumn("days_after", F.datediff("delivered", "shown")))
+    kept = F.count(F.when(F.col("days_after") <= 0, F.lit(1)))
+    return rows.groupBy(F.trunc("order_date", "month").alias("order_month"), "sa_shown").agg(
+        F.count(F.lit(1)).alias("shipped_lines"), F.count("delivered").alias("delivered_lines"), kept.alias("kept_lines"),
+        F.try_divide(kept, F.count("delivered")).alias("kept_share"), F.avg("days_after").alias("mean_days_after"))

@@ -1,13 +1,16 @@
-"""Demand over time: fiscal to-date totals per store, and how customers come back."""
+"""Demand over time: fiscal to-date totals per store, how customers come back, and what they buy together."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions import dates as D
 from orderscope.functions.money import MONEY
 from orderscope.operators.calendar import fill_days, running_total
+from orderscope.plans.delivery import shipped_parcels
 from orderscope.sources.tables import Tables
 
 # The web_cust_num that all guest checkouts share.
@@ -69,3 +72,50 @@ def customer_retention_cohorts(t: Tables) -> DataFrame:
     return (cohorts.withColumn("cohort_customers", size)
             .select("cohort_month", "month_offset", "cohort_customers", "active_customers", "orders", "demand_amt",
                     (F.col("active_customers") / F.col("cohort_customers")).alias("retention")))
+
+
+def late_delivery_reorder_effect(t: Tables, until: dt.date, days: int = 90) -> DataFrame:
+    """Per store and delivery outcome: how many orders were followed by another within ``days`` days of delivery.
+
+    Only orders delivered at least ``days`` days before ``until`` count, so
+    each is followed equally long.  An order is late if any of its lines came
+    after its promise.
+    """
+    orders = demand_orders(t).filter(known_customer()).select("order_header_key", "webstore_key", "web_cust_num", "order_date")
+    lines = shipped_parcels(t).join(t.order_line.select("order_sku_key", "promise_date"), "order_sku_key")
+    arrived, promise = F.col("local_delivery_date"), F.col("promise_date")
+    outcome = (F.when(F.max(arrived > promise), "late").when(F.max(promise.isNull()), "no promise").otherwise("on time"))
+    delivered = (lines.groupBy("order_header_key").agg(F.max(arrived).alias("delivered"), F.max(arrived.isNull()).alias("_under_way"), outcome.alias("outcome"))
+                 .filter(~F.col("_under_way") & (F.col("delivered") <= F.lit(until - dt.timedelta(days=days)))).drop("_under_way")
+                 .join(orders.drop("order_date"), "order_header_key"))
+    # Orders and deliveries of a customer on one time line, latest first: the least order date seen before a delivery is the next order.
+    timeline = delivered.unionByName(orders.select("web_cust_num", "order_date"), allowMissingColumns=True)
+    backwards = -F.datediff(F.coalesce("order_date", "delivered"), F.lit(dt.date(1970, 1, 1)))
+    later = Window.partitionBy("web_cust_num").orderBy(backwards).rangeBetween(Window.unboundedPreceding, -1)
+    followed = (timeline.withColumn("next_order", F.min("order_date").over(later)).filter(F.col("delivered").isNotNull())
+                .withColumn("wait", F.datediff("next_order", "delivered")))
+    again = F.col("wait") <= days
+    return followed.groupBy("webstore_key", "outcome").agg(
+        F.count(F.lit(1)).alias("orders"), F.count(F.when(again, F.lit(1))).alias("reordered"),
+        (F.count(F.when(again, F.lit(1))) / F.count(F.lit(1))).alias("reorder_share"), F.avg(F.when(again, F.col("wait"))).alias("mean_days"))
+
+
+def products_bought_together(t: Tables) -> DataFrame:
+    """Every pair of products that some order holds, with how much more often than chance that happens.
+
+    The products of an order are gathered once; its pairs are made in place and
+    summed before they are shuffled.
+    """
+    baskets = (t.order_line.select("order_header_key", "product_id")
+               .join(demand_orders(t).select("order_header_key"), "order_header_key", "left_semi")
+               .groupBy("order_header_key").agg(F.array_sort(F.collect_set("product_id")).alias("products")))
+    pairs = (baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+             .select("product_a", F.explode(F.expr("slice(products, place + 2, size(products))")).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both")))
+    single = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    sizes = [single.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")) for side in "ab"]
+    everything = baskets.select(F.count(F.lit(1))).scalar()
+    both, a, b = F.col("orders_both"), F.col("orders_a"), F.col("orders_b")
+    return pairs.join(sizes[0], "product_a").join(sizes[1], "product_b").select(
+        "product_a", "product_b", both, a, b, (both / a).alias("share_a"), (both / b).alias("share_b"),
+        (both * everything / (a * b)).alias("lift"))

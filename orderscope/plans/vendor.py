@@ -14,7 +14,7 @@ from orderscope.config import DateWindow
 from orderscope.functions import dates as D
 from orderscope.functions.money import MONEY, capped, cost_of, prorate, unit_cost
 from orderscope.operators.dedup import one_per_key
-from orderscope.sources.tables import Tables
+from orderscope.sources.tables import Tables, snapshot_day
 
 
 def _ledger(t: Tables, txn_type: str, *, distinct: bool = True) -> DataFrame:
@@ -209,3 +209,20 @@ def open_order_aging(t: Tables, window: DateWindow, as_of) -> DataFrame:
             .groupBy("webstore_key", bucket.alias("age_bucket"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("open_units").alias("open_units"),
                  F.sum("open_amt").cast(MONEY).alias("open_amt")))
+
+
+def vendor_stock_shortfall(t: Tables, window: DateWindow, day) -> DataFrame:
+    """Open vendor-direct demand per product against the vendor's available stock on ``day``.
+
+    Unknown or negative stock counts as none.
+    """
+    demand = (open_orders(t, window).join(t.order_line.select("order_sku_key", "product_id"), "order_sku_key").groupBy("product_id")
+              .agg(F.count(F.lit(1)).alias("open_lines"), F.sum(F.coalesce("open_units", F.lit(0))).alias("open_units"),
+                   F.sum(F.coalesce("open_amt", F.lit(0))).cast(MONEY).alias("open_amt")))
+    stock = (snapshot_day(t.catalog_snapshot, day)
+             .select("product_id", F.col("primary_vendor_number").alias("vendor_number"), F.col("primary_vendor_name").alias("vendor_name"),
+                     "vdc_atp_qty").distinct())
+    short = F.col("open_units") - F.greatest(F.coalesce("vdc_atp_qty", F.lit(0)), F.lit(0))
+    return demand.join(stock, "product_id", "left").select(
+        "product_id", "vendor_number", "vendor_name", "open_lines", "open_units", "open_amt", "vdc_atp_qty",
+        F.greatest(short, F.lit(0)).alias("shortfall_units"))
