@@ -194,6 +194,10 @@ def vendor_package_line_fact(t: Tables, window: DateWindow) -> DataFrame:
                     (F.col("revenue") - cost).cast(MONEY).alias("margin")))
 
 
+# A line's key names its order too: all joins then have the order in common, and inputs stored by it need no shuffle.
+LINE_KEY = ("order_header_key", "order_sku_key")
+
+
 def vendor_transactions(t: Tables) -> DataFrame:
     """Each ledger transaction with its order line as the struct ``line`` and what it adds to the line's lifecycle.
 
@@ -208,8 +212,8 @@ def vendor_transactions(t: Tables) -> DataFrame:
                     cost_of(F.col("orig_tot_units"), unit_cost()).alias("cost"), "reportable",
                     (status.isNull() | ~status.isin(*config.CLOSED_LINE_STATUSES)).alias("is_open"),
                     (by_vendor & status.isin(*config.OPEN_LINE_STATUSES)).alias("awaits_vendor"))
-    lines = t.order_line.join(reportable, "order_header_key", "left").select("order_sku_key", "order_date", line.alias("line"))
-    ledger = t.line_txn.select("txn_id", "txn_type", "order_sku_key", "order_fulfill_key", "order_delivery_key", "txn_date",
+    lines = t.order_line.join(reportable, "order_header_key", "left").select("order_header_key", "order_sku_key", "order_date", line.alias("line"))
+    ledger = t.line_txn.select("txn_id", "txn_type", "order_header_key", "order_sku_key", "order_fulfill_key", "order_delivery_key", "txn_date",
                                "units", "amount", "unit_cost", "decline_units", "reason_code", "reason_desc",
                                F.col("vdc_estimated_ship_dttm").alias("est_ship_dttm")).distinct()
     alloc = F.col("txn_type") == "ALLOC"
@@ -230,14 +234,14 @@ def vendor_transactions(t: Tables) -> DataFrame:
         "cancel_reason_code": (cancelled, F.coalesce("reason_code", F.lit("Unk"))),
         "cancel_reason_desc": (cancelled, F.coalesce("reason_desc", F.lit("Unk"))),
     }
-    return ledger.join(lines, "order_sku_key").select("order_sku_key", "order_fulfill_key", "order_date", "txn_date", "line",
+    return ledger.join(lines, list(LINE_KEY)).select(*LINE_KEY, "order_fulfill_key", "order_date", "txn_date", "line",
                                                       *[F.when(when, value).alias(name) for name, (when, value) in measures.items()])
 
 
 def vendor_fulfilments(t: Tables) -> DataFrame:
     """Fulfilments by a vendor, and whether their allocations are still open."""
     return t.fulfillment.filter(F.col("fulfill_channel") == config.VENDOR_CHANNEL).select(
-        "order_fulfill_key", "fulfill_vendor_key", "fulfill_vendor_number", "fulfill_vendor_name",
+        "order_header_key", "order_fulfill_key", "fulfill_vendor_key", "fulfill_vendor_number", "fulfill_vendor_name",
         F.col("distribution_fulfill_status_cd").isin(*config.OPEN_FULFILL_STATUSES).alias("pending"))
 
 
@@ -245,17 +249,17 @@ def vendor_fulfilments(t: Tables) -> DataFrame:
 # cancelled, from :first through :last.  It is SQL, so that SQL users can call it with a run date of their own.
 VENDOR_ORDER_LINE_FACT = """
 WITH activity AS (  -- one row per line and fulfilment; cancels have no fulfilment
-    SELECT order_sku_key, order_fulfill_key, first(line) AS line, collect_set(allocation) AS allocations, sum(net_units) AS net_units,
+    SELECT order_header_key, order_sku_key, order_fulfill_key, first(line) AS line, collect_set(allocation) AS allocations, sum(net_units) AS net_units,
            sum(net_amt) AS net_amt, sum(net_cost) AS net_cost, sum(declined_units) AS declined_units, max(decline) AS decline,
            sum(fulfilled_units) FILTER (WHERE recent) AS fulfilled_units, sum(fulfilled_amt) FILTER (WHERE recent) AS fulfilled_amt,
            sum(fulfilled_cost) FILTER (WHERE recent) AS fulfilled_cost, sum(cancel_units) FILTER (WHERE recent) AS cancel_units,
            sum(cancel_amt) FILTER (WHERE recent) AS cancel_amt, max(cancel_reason_code) FILTER (WHERE recent) AS cancel_reason_code,
            max(cancel_reason_desc) FILTER (WHERE recent) AS cancel_reason_desc
     FROM (SELECT *, txn_date BETWEEN :first AND :last AS recent FROM {transactions} WHERE order_date BETWEEN :first AND :last)
-    GROUP BY order_sku_key, order_fulfill_key
+    GROUP BY order_header_key, order_sku_key, order_fulfill_key
 ), vendors AS (
     SELECT *, coalesce(pending AND line.is_open AND size(allocations) > 0, false) AS waiting
-    FROM activity LEFT JOIN {fulfilments} USING (order_fulfill_key)
+    FROM activity LEFT JOIN {fulfilments} USING (order_header_key, order_fulfill_key)
 ), lines AS (  -- sums over a line are windows over its few fulfilments
     SELECT order_sku_key, order_fulfill_key, line, allocations, fulfill_vendor_key, fulfill_vendor_number, fulfill_vendor_name, pending,
            declined_units, decline, fulfilled_units, fulfilled_amt, fulfilled_cost,
@@ -263,7 +267,7 @@ WITH activity AS (  -- one row per line and fulfilment; cancels have no fulfilme
            max(cancel_reason_code) OVER whole AS cancel_reason_code, max(cancel_reason_desc) OVER whole AS cancel_reason_desc,
            max(waiting) OVER whole AS allocated, sum(CASE WHEN waiting THEN net_units END) OVER whole AS net_units,
            sum(CASE WHEN waiting THEN net_amt END) OVER whole AS net_amt, sum(CASE WHEN waiting THEN net_cost END) OVER whole AS net_cost
-    FROM vendors WINDOW whole AS (PARTITION BY order_sku_key)
+    FROM vendors WINDOW whole AS (PARTITION BY order_header_key, order_sku_key)
 ), rows AS (
     SELECT *, inline(allocations) FROM lines WHERE pending IS NOT NULL
 )

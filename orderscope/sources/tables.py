@@ -166,6 +166,12 @@ class Tables:
                 t._cache[name] = spark.createDataFrame([], schema)
         return t
 
+    def replaced(self, frames: dict[str, DataFrame]) -> "Tables":
+        """The same tables, but with ``frames`` for those it names."""
+        t = Tables(self.spark, self.data_dir)
+        t._cache = {**self._cache, **frames}
+        return t
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -4,6 +4,8 @@ All rows below are made up for the tests.
 """
 
 import datetime as dt
+import uuid
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 from orderscope import config
 from orderscope.functions import dates as D
 from orderscope.plans import delivery, facts, incremental, ingest, quality
-from orderscope.sources import sinks
+from orderscope.sources import buckets, sinks
+from orderscope.sources.tables import Tables
 from test_cases import YEAR, frames
 
 d, ts = dt.date, dt.datetime
@@ -87,3 +90,23 @@ def test_executive_summary_by_hand(spark):
     channels = delivery.otd_presale_channels(t, YEAR).collect()
     assert [tuple(r) for r in channels] == [("DC", "N"), ("DC", "N")]
     assert delivery.otd_exec_summary(t, YEAR).agg(F.sum("total_packages")).first()[0] == 2
+
+
+def test_tables_stored_by_order_join_without_a_shuffle(spark, data_root):
+    source = Tables(spark, f"{data_root}/sf0.001")
+    name = f"by_order_{uuid.uuid4().hex}_"
+    old = {key: spark.conf.get(key) for key in (*buckets.BUCKET_JOIN_CONF, "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        buckets.store_by_order(source, name, 4)
+        for key, value in {**buckets.BUCKET_JOIN_CONF, "spark.sql.autoBroadcastJoinThreshold": "-1"}.items():
+            spark.conf.set(key, value)
+        stored = facts.vendor_order_line_fact(buckets.tables_by_order(spark, name, source), YEAR)
+        plain = facts.vendor_order_line_fact(source, YEAR)
+        assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" in plain._jdf.queryExecution().executedPlan().toString()
+        assert Counter(map(str, stored.collect())) == Counter(map(str, plain.collect()))
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+        for table in buckets.ORDER_TABLES:
+            spark.sql(f"DROP TABLE IF EXISTS {name}{table}")
