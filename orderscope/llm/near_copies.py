@@ -9,14 +9,15 @@ the likelier the fewer edits lie between them.
 Texts that agree in a row, or in two neighbouring rows, form a group.  Within
 it each is first compared with the group's most typical text, the one whose
 rows are shared most widely: for copies of one original, that is the original.
-A candidate counts when at least 80 % of both texts' five-word runs are shared
-and a banded alignment of their words needs edits for 20 % at most.  Classes
-are the connected components of these links.
+A candidate counts when a banded alignment of their words needs edits for 10 % of
+the longer text at most, however the edits are spread: one changed word in
+twenty leaves the texts alike but breaks a quarter of their runs.  Classes are
+the connected components of these links.
 
 Texts of groups that still hold several classes, such as pages on a common
-template, are then compared with all others of their kind that can be alike.
-Sorted by how common they are, the first runs of two such texts must have one in
-common, which leaves out pairs that only share the template.
+template, are then compared with all others of their kind that can share 80 % of
+their runs.  Sorted by how common they are, the first runs of two such texts
+must have one in common, which leaves out pairs that only share the template.
 
 Equal texts form one class from the start, null and empty texts included.
 Texts are told apart by 64-bit hashes.
@@ -37,9 +38,12 @@ from orderscope.llm.edits import edits_within
 from orderscope.llm.storage import written
 
 RUN = 5
-ROWS = 12
-PICKED = 3
-SIMILARITY = 0.8
+ROWS = 20
+PICKED = 2
+
+# Words that may stay the same in an alignment, as a share of the longer text, and runs shared by texts on a template.
+SIMILARITY = 0.9
+SHARED_RUNS = 0.8
 
 
 # Runs count as common from this many texts on, among one in ``SAMPLED`` texts.
@@ -115,18 +119,19 @@ def candidates(sketched: DataFrame, members: DataFrame) -> DataFrame:
     one = sketched.select(F.col("version").alias("a"), F.col("sketch").alias("sketch_a"))
     other = sketched.select(F.col("version").alias("b"), F.col("sketch").alias("sketch_b"))
     agree = F.size(F.filter(F.zip_with("sketch_a", "sketch_b", lambda x, y: x == y), lambda same: same))
-    return found.join(one, "a").join(other, "b").select("a", "b", agree.alias("agree")).where("agree > 1")
+    return found.join(one, "a").join(other, "b").select("a", "b", agree.alias("agree"))
 
 
 def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
-    """Whether two texts, given as word hashes, share enough runs and align within the band."""
+    """Whether two texts, given as word hashes, align with edits for at most the rest of ``similarity``."""
     small, large = sorted((len(a), len(b)))
-    if small < similarity * large - RUN:
+    limit = int((1 - similarity) * large + 1e-9)
+    if large - small > limit:
         return False
-    runs = [np.unique(words_of.RangeHash(x.astype(np.uint64))(start := np.arange(max(1, len(x) - RUN + 1)), np.minimum(start + RUN, len(x))))
-            for x in (a, b)]
-    shared = len(np.intersect1d(*runs, assume_unique=True))
-    if shared < similarity * (len(runs[0]) + len(runs[1]) - shared):
+    # Each edit takes at most one word from what both have in common, in whatever order.
+    kinds = np.union1d(a, b)
+    counts = [np.bincount(np.searchsorted(kinds, x), minlength=len(kinds)) for x in (a, b)]
+    if large - np.minimum(*counts).sum() > limit:
         return False
     same = a[:small] == b[:small]
     head = small if same.all() else int(same.argmin())
@@ -134,7 +139,7 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
     small -= head
     same = a[len(a) - small:][::-1] == b[len(b) - small:][::-1]
     tail = small if same.all() else int(same.argmin())
-    return edits_within(a[:len(a) - tail].tolist(), b[:len(b) - tail].tolist(), int((1 - similarity) * large)) is not None
+    return edits_within(a[:len(a) - tail].tolist(), b[:len(b) - tail].tolist(), limit) is not None
 
 
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -158,12 +163,12 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.mapInArrow(check, "a long, b long")
 
 
-def first_runs(texts: pa.Array, common: np.ndarray, often: np.ndarray, similarity: float = SIMILARITY) -> tuple[np.ndarray, ...]:
+def first_runs(texts: pa.Array, common: np.ndarray, often: np.ndarray, similarity: float = SHARED_RUNS) -> tuple[np.ndarray, ...]:
     """(text, run, size, early) of the rarest runs of each text, of which it has ``size`` different ones.
 
     ``common`` are sorted hashes of common runs and ``often`` their counts; the
     result holds for any counts, good ones only make it more selective.  If two
-    texts share enough runs to be alike, one of the ``early`` runs of the text
+    texts share enough runs, one of the ``early`` runs of the text
     with fewer runs is among those of the other.
     """
     doc, hashes = word_runs(words_of.words(texts))
@@ -212,7 +217,7 @@ def unlinked_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame) -> D
             .select("row.*", F.explode("runs").alias("r")).select("version", "root", "r.*"))
     a, b = runs.where("early").drop("early").alias("a"), runs.drop("early").alias("b")
     can_be = ((F.col("a.run") == F.col("b.run")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.size") <= F.col("b.size"))
-              & (F.col("a.size") >= SIMILARITY * F.col("b.size") - 1e-6))
+              & (F.col("a.size") >= SHARED_RUNS * F.col("b.size") - 1e-6))
     return a.join(b, can_be).select(F.greatest("a.version", "b.version").alias("a"), F.least("a.version", "b.version").alias("b")).distinct()
 
 

@@ -7,6 +7,7 @@ of a given class, and its 64-bit hash is a polynomial over those bytes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -57,7 +58,7 @@ def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 _made: dict[str, object] = {}
-_asked: set[str] = set()
+_job = ""
 
 
 class Words(NamedTuple):
@@ -169,12 +170,14 @@ def per_text(docs: DataFrame, compute: Callable[[pa.Array], list], fields: str,
     names = list(docs.columns) if keep is None else [*keep, text]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"))
     at = names.index(text)
+    job = uuid.uuid4().hex
     schema = T.StructType([rows.schema["row"] if keep is None else
                            T.StructField("row", T.StructType(rows.schema["row"].dataType.fields[:-1])),
                            *T._parse_datatype_string(fields).fields])
     out = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_other_jobs(job)
         for batch in batches:
             row = batch.column(0)
             texts = pc.struct_field(row, [at])
@@ -182,18 +185,21 @@ def per_text(docs: DataFrame, compute: Callable[[pa.Array], list], fields: str,
                 columns = [pc.struct_field(row, [k]) for k in range(len(names) - 1)]
                 row = pa.StructArray.from_arrays(columns, [row.type.field(k).name for k in range(len(names) - 1)])
             for part in slices(texts):
-                _asked.clear()
-                new = compute(texts[part])
-                if not _asked:  # an earlier job's objects would only take memory from this one
-                    _made.clear()
-                yield pa.RecordBatch.from_arrays([row[part], *new], names=out)
+                yield pa.RecordBatch.from_arrays([row[part], *compute(texts[part])], names=out)
 
     return rows.mapInArrow(run, schema)
 
 
+def forget_other_jobs(job: str) -> None:
+    """Drop what ``once_per_worker`` made for another job, before this one needs the memory."""
+    global _job
+    if job != _job:
+        _made.clear()
+        _job = job
+
+
 def once_per_worker(key: str, make: Callable[[], object]) -> object:
-    """What ``make`` returns, made once in each Python worker and kept until another job asks."""
-    _asked.add(key)
+    """What ``make`` returns, made once in each Python worker and kept until another job starts or asks."""
     if key not in _made:
         _made.clear()
         _made[key] = make()
