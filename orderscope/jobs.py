@@ -16,7 +16,7 @@ from orderscope import config, reports
 from orderscope.plans import (clickstream, delivery, demand, facts, freight, incremental, ingest, inventory, ledger, margin,
                               marketing, prices, quality, reach, scorecards, vendor)
 from orderscope.sources import sinks
-from orderscope.streaming import segments, tracking
+from orderscope.streaming import deadlines, segments, tracking
 from orderscope.sources.tables import Tables
 
 
@@ -387,6 +387,12 @@ def stream_tracking_latest_status(spark: SparkSession, data_dir: str, table: str
     return tracking.run_tracking_status(spark, data_dir, table, checkpoint)
 
 
+def stream_missed_ship_deadlines(spark: SparkSession, data_dir: str, table: str | None = None,
+                                 checkpoint: str | None = None) -> DataFrame:
+    table = table or sinks.new_folder(spark, "ship-deadlines")
+    return deadlines.run_missed_deadlines(spark, data_dir, table, checkpoint or f"{table}-checkpoint")
+
+
 # ---------------------------------------------------------------- fact tables
 
 def otd_package_fact(spark: SparkSession, data_dir: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:

@@ -1,28 +1,14 @@
-"""Streaming parcel tracker: a table with the latest known status of each tracking number.
-
-The query keeps no state of its own.  Each micro-batch is summed up per
-tracking number and merged into the stored table, which is split into buckets
-by tracking number: only buckets with new events are read and rewritten.
-
-The merged buckets are first written whole beside the table, together with the
-batch number, and then moved into it.  A batch that is repeated after a
-failure finds them there and moves them again instead of merging twice.
-"""
+"""Streaming parcel tracker: a table with the latest known status of each tracking number."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.sources import sinks
+from orderscope.streaming.keyed import create_keyed_table, merge_batch, read_keyed_table
 from orderscope.streaming.sources import stream_table
 
-STATUS_COLUMNS = ("tracking_number", "last_event_dttm", "last_status", "delivered", "events")
-STATUS_SCHEMA = ("tracking_number STRING, last_event_dttm TIMESTAMP_NTZ, last_status STRING, delivered BIGINT, "
-                 "events BIGINT, bucket INT")
-
-# Buckets of a status table; the number is fixed for a table's life.  About 100 MB each is a good size.
-BUCKETS = 16
+STATUS_SCHEMA = "tracking_number STRING, last_event_dttm TIMESTAMP_NTZ, last_status STRING, delivered BIGINT, events BIGINT"
 
 
 def merged(statuses: DataFrame) -> DataFrame:
@@ -42,43 +28,19 @@ def status_aggregate(events: DataFrame) -> DataFrame:
                                 F.lit(1).cast("long").alias("events")))
 
 
-def bucket_of(tracking_number: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(tracking_number), F.lit(buckets)).cast("int")
-
-
 def latest_status(spark: SparkSession, table: str) -> DataFrame:
     """The status table: one row per tracking number."""
-    return sinks.read_output(spark, table, STATUS_SCHEMA).select(*STATUS_COLUMNS)
-
-
-def staged_batch(spark: SparkSession, staged: str) -> int | None:
-    """Number of the batch whose merged buckets are completely written to ``staged``."""
-    if not sinks.path_exists(spark, f"{staged}/_SUCCESS"):
-        return None
-    row = sinks.read_output(spark, staged, f"{STATUS_SCHEMA}, batch BIGINT").select("batch").first()
-    return row.batch if row else None
+    return read_keyed_table(spark, table, STATUS_SCHEMA)
 
 
-def apply_batch(events: DataFrame, batch: int, table: str, buckets: int = BUCKETS) -> None:
-    """Merge a micro-batch into ``table``; doing so again changes nothing while it is the latest one."""
-    spark, staged = events.sparkSession, f"{table}-staged"
-    if staged_batch(spark, staged) != batch:
-        new = status_aggregate(events).withColumn("bucket", bucket_of("tracking_number", buckets)).persist()
-        touched = [row.bucket for row in new.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = sinks.read_output(spark, table, STATUS_SCHEMA).filter(F.col("bucket").isin(touched))
-        rows = merged(stored.unionByName(new)).withColumn("bucket", bucket_of("tracking_number", buckets))
-        rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(staged)
-        new.unpersist()
-    rows = sinks.read_output(spark, staged, f"{STATUS_SCHEMA}, batch BIGINT").drop("batch")
-    sinks.replace_partitions(rows, table, ["bucket"])
+def apply_batch(events: DataFrame, batch: int, table: str) -> None:
+    merge_batch(status_aggregate(events), batch, table, STATUS_SCHEMA, "tracking_number", merged)
 
 
 def run_tracking_status(spark: SparkSession, data_dir: str, table: str, checkpoint: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Drain the available tracking events into the status table and return it."""
-    sinks.create_table(spark, table, STATUS_SCHEMA, ["bucket"])
+    create_keyed_table(spark, table, STATUS_SCHEMA)
     query = (stream_table(spark, data_dir, "tracking_event", files_per_batch).writeStream
              .foreachBatch(lambda events, batch: apply_batch(events, batch, table))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -19,7 +19,7 @@ from orderscope.functions.sql import register_sql_functions
 from orderscope.plans import clickstream, demand, ingest, ledger, margin, marketing, prices, reach
 from orderscope.sources import sinks
 from orderscope.sources.tables import Tables
-from orderscope.streaming import tracking
+from orderscope.streaming import deadlines, keyed, tracking
 from test_cases import YEAR, frames
 
 d, ts = dt.date, dt.datetime
@@ -197,7 +197,7 @@ def test_late_ledger_row_updates_its_own_date_only(spark, tmp_path):
 
 def test_repeated_batch_counts_no_event_twice(spark, tmp_path):
     table = str(tmp_path / "status")
-    sinks.create_table(spark, table, tracking.STATUS_SCHEMA, ["bucket"])
+    keyed.create_keyed_table(spark, table, tracking.STATUS_SCHEMA)
     schema = "tracking_number string, status_description string, event_dttm timestamp_ntz"
     batches = [[(f"p{k}", "In transit", ts(2024, 1, 1)) for k in range(40)], [("p1", "Delivered", ts(2024, 1, 2)), ("p99", "Scan", ts(2024, 1, 2))]]
     want = {f"p{k}": ("In transit", 0, 1) for k in range(40)} | {"p1": ("Delivered", 1, 2), "p99": ("Scan", 0, 1)}
@@ -208,7 +208,7 @@ def test_repeated_batch_counts_no_event_twice(spark, tmp_path):
     assert len(rows) == 41 and {r.tracking_number: (r.last_status, r.delivered, r.events) for r in rows} == want
     # A batch that broke off while its buckets were moved into the table: one of them is gone.
     lost = spark.read.parquet(table).filter("tracking_number = 'p1'").first().bucket
-    spark.createDataFrame([], tracking.STATUS_SCHEMA).drop("bucket").write.mode("overwrite").parquet(f"{table}/bucket={lost}")
+    spark.createDataFrame([], tracking.STATUS_SCHEMA).write.mode("overwrite").parquet(f"{table}/bucket={lost}")
     tracking.apply_batch(spark.createDataFrame(batches[1], schema), 1, table)
     assert {r.tracking_number: (r.last_status, r.delivered, r.events) for r in tracking.latest_status(spark, table).collect()} == want
 
@@ -247,3 +247,21 @@ def test_sql_fiscal_year_start_agrees_with_the_calendar(spark):
     days = [d(2019, 12, 25) + DAY * k for k in range(0, 3000, 3)]
     out = spark.createDataFrame([(x,) for x in days], "x date").selectExpr("x", "fiscal_year_start(x) AS start").collect()
     assert all(r.start == config.fiscal_start(r.x) for r in out)
+
+
+def test_late_shipment_withdraws_a_deadline_alert(spark, tmp_path):
+    table, day = str(tmp_path / "deadlines"), d(2024, 1, 1)
+    keyed.create_keyed_table(spark, table, deadlines.COMMITMENT_SCHEMA)
+    alloc = dict(txn_type="ALLOC", order_fulfill_key=5, vdc_estimated_ship_dttm=ts(2024, 1, 3, 9), txn_dttm=ts(2024, 1, 1))
+    batches = [[_txn(1, day, None, **alloc), _txn(2, day, None, **dict(alloc, order_sku_key=2)), _txn(1, day, None, **alloc)],
+               [_txn(3, day, None, txn_type="CANCEL", order_sku_key=2, txn_dttm=ts(2024, 1, 9))],
+               [_txn(4, day, None, order_fulfill_key=5, txn_dttm=ts(2024, 1, 3, 12)),
+                _txn(5, day, None, order_sku_key=2, order_fulfill_key=5, txn_dttm=ts(2024, 1, 4))]]
+    fulfilments = frames(spark, fulfillment=[dict(order_fulfill_key=5, fulfill_channel="VDC", fulfill_vendor_number=8)]).fulfillment
+    seen = []
+    for number, rows in enumerate(batches):
+        for _ in range(2):
+            deadlines.apply_batch(frames(spark, line_txn=rows).line_txn, number, table)
+        alerts = deadlines.missed_deadlines(spark, table, fulfilments).collect()
+        seen.append(sorted((r.order_sku_key, r.ship_deadline.day, r.first_ship_dttm, r.cancelled) for r in alerts))
+    assert seen == [[], [(1, 3, None, 0), (2, 3, None, 1)], [(2, 3, ts(2024, 1, 4), 1)]]
