@@ -11,8 +11,8 @@ def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key, for tables whose rows with equal keys are exact copies.
 
     Copies collapse before the shuffle.  Keeping a first row that has text
-    columns needs a sort, though; where all columns are known to be equal,
-    ``distinct()`` is cheaper.  Project the needed columns first, so that the
+    columns needs a sort, though; for a few columns that are known to be equal,
+    ``distinct()`` can be cheaper.  Project the needed columns first, so that the
     shuffle carries only those.
     """
     return df.dropDuplicates(list(keys))
