@@ -1,19 +1,22 @@
 """Toxicity classifier by weak supervision.
 
 Many simple voters say "toxic" or nothing.  A lexicon voter fires when a text
-holds a word, a pattern voter when enough of its words begin alike; both are
-mined from labelled documents.  A generative label model then estimates, by
-expectation maximisation, how often each voter fires on toxic and on clean
-texts, and how strongly voters are correlated beyond the class, so that ten
-voters for one word don't count ten times.  A linear classifier is trained on
-its posterior labels and scores every document.
-
-Null and empty texts fire no voter and get the score of a text without votes.
+holds a word, a pattern voter when enough of its words begin alike.  Labelled
+documents serve to find them and to guess how often each fires on toxic and on
+clean texts; no label votes.  A generative label model then looks at the votes
+on all documents, labelled or not.  By expectation maximisation it estimates
+those rates, the share of toxic texts and how strongly voters are correlated
+beyond the class, so that ten voters for one word don't count ten times.  A
+linear classifier is trained on its posterior labels.  It also sees marks that
+aren't voters, so that a text on which no voter fires can still be toxic.
+
+Null and empty texts hold no mark and get the score of a text without any.
 Without labelled rows every score is 0.5.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from orderscope.llm import text as words_of
 from orderscope.llm.sampling import labelled_docs
+from orderscope.session import shared_dir
 
 # Bytes of a word's beginning that pattern voters look at; 0 stands for the whole word.
 BEGINNINGS = (5, 7, 9, 0)
@@ -30,13 +34,16 @@ BEGINNINGS = (5, 7, 9, 0)
 # A voter asks for so many words at least.
 LEVELS = (1, 2, 3, 5)
 
-# Labelled documents for mining voters and fitting, at most; voters considered and kept.
+# Labelled documents for mining voters, at most, and about as many others for the classifier.
 TRAINING_ROWS = 10_000
+
+# Marks considered as voters, those kept, and those that the classifier sees beside them.
 CANDIDATES = 3_000
 VOTERS = 64
+OTHER_MARKS = 448
 
-# Trust in the given labels, which take part as one more voter.
-LABEL_ODDS = 99.0
+# Weight of the rates found on labelled documents in the label model's rates.
+TRUST = 0.3
 
 
 def marks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,28 +98,76 @@ def choose_voters(fired: np.ndarray, toxic: np.ndarray) -> list[int]:
     return chosen
 
 
-def posterior(fired: np.ndarray, toxic: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Probability that each text is toxic, by the label model."""
-    belief = np.where(toxic, 0.95, 0.05)
-    share = None
+class LabelModel(NamedTuple):
+    """How often texts are toxic, how often each voter fires on either kind, and how voters correlate."""
+
+    prior: float
+    on_toxic: np.ndarray
+    on_clean: np.ndarray
+    together: np.ndarray
+
+    def posterior(self, fired: np.ndarray) -> np.ndarray:
+        """Probability that each text is toxic.  Correlated voters that agree on a text share one vote."""
+        odds = np.log(self.prior / (1 - self.prior))
+        for votes_, toxic, clean in ((fired, self.on_toxic, self.on_clean), (1 - fired, 1 - self.on_toxic, 1 - self.on_clean)):
+            odds = odds + votes_ / np.maximum(votes_ @ self.together, 1) @ np.log(toxic / clean)
+        return 1 / (1 + np.exp(-odds.clip(-20, 20)))
+
+
+def packed(fired: np.ndarray) -> pa.Array:
+    return pa.array([x.tobytes() for x in np.packbits(fired, axis=1)], pa.binary())
+
+
+def unpacked(rows: list[bytes], voters: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1), axis=1, count=voters).astype(float)
+
+
+def vote_sums(patterns: DataFrame, model: LabelModel) -> tuple[np.ndarray, np.ndarray]:
+    """How many toxic and how many clean texts each two voters fire on together; number 0 always fires."""
+    size = len(model.together) + 1
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, clean = np.zeros((size, size)), np.zeros((size, size))
+        for batch in batches:
+            if batch.num_rows:
+                fired = unpacked(batch.column(0).to_pylist(), size - 1)
+                belief, n = model.posterior(fired), batch.column(1).to_numpy()
+                fired = np.hstack([np.ones((len(fired), 1)), fired])
+                toxic += fired.T @ (fired * (n * belief)[:, None])
+                clean += fired.T @ (fired * (n * (1 - belief))[:, None])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(toxic.ravel()), pa.array(clean.ravel())],
+                                         names=["pair", "toxic", "clean"])
+
+    sums = (patterns.mapInArrow(add_up, "pair long, toxic double, clean double").groupBy("pair")
+            .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).orderBy("pair").toArrow())
+    return tuple(sums[c].to_numpy().reshape(size, size) for c in ("toxic", "clean"))
+
+
+def correlations(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """How strongly each two voters fire together beyond the class; weak ties count as none."""
+    rest = sum(x[1:, 1:] - np.outer(x[0, 1:], x[0, 1:]) / max(x[0, 0], 1e-9) for x in (toxic, clean))
+    spread = np.sqrt(np.maximum(rest.diagonal(), 1e-9))
+    together = np.abs(rest / np.outer(spread, spread))
+    np.fill_diagonal(together, 1)
+    return np.where(together > 0.3, together, 0)
+
+
+def fit_label_model(patterns: DataFrame, start: LabelModel, rounds: int = 8) -> LabelModel:
+    """Fit to ``patterns`` (votes, n): all different votes, and how many texts got them.
+
+    Only sums per pair of voters reach the driver.
+    """
+    model = start
     for _ in range(rounds):
-        on_toxic = (belief @ fired + 0.5) / (belief.sum() + 1)
-        on_clean = ((1 - belief) @ fired + 0.05) / ((1 - belief).sum() + 1)
-        if share is None:
-            # What voters have in common beyond the class: correlated ones share one vote.
-            rest = fired - np.outer(belief, on_toxic) - np.outer(1 - belief, on_clean)
-            together = np.abs(np.nan_to_num(np.corrcoef(rest.T).reshape(fired.shape[1], -1)))
-            np.fill_diagonal(together, 1)
-            share = 1 / np.where(together > 0.3, together, 0).sum(axis=0)
-        prior = belief.mean()
-        odds = (np.log(prior / (1 - prior)) + fired @ (share * np.log(on_toxic / on_clean))
-                + (1 - fired) @ (share * np.log((1 - on_toxic) / (1 - on_clean)))
-                + np.where(toxic, 1, -1) * np.log(LABEL_ODDS))
-        belief = 1 / (1 + np.exp(-odds.clip(-20, 20)))
-    return belief
-
-
-def fit_linear(x: np.ndarray, target: np.ndarray, decay: float = 1e-5, rounds: int = 25) -> np.ndarray:
+        toxic, clean = vote_sums(patterns, model)
+        rates = [TRUST * given + (1 - TRUST) * (x[0, 1:] + given) / (x[0, 0] + 1)
+                 for x, given in ((toxic, start.on_toxic), (clean, start.on_clean))]
+        prior = (toxic[0, 0] + start.prior) / (toxic[0, 0] + clean[0, 0] + 1)
+        model = LabelModel(prior, *rates, correlations(toxic, clean))
+    return model
+
+
+def fit_linear(x: np.ndarray, target: np.ndarray, decay: float = 1e-4, rounds: int = 25) -> np.ndarray:
     """Logistic regression on soft labels by Newton's method; the last weight is the bias."""
     x = np.hstack([x, np.ones((len(x), 1))])
     weights = np.zeros(x.shape[1])
@@ -126,7 +181,10 @@ def fit_linear(x: np.ndarray, target: np.ndarray, decay: float = 1e-5, rounds: i
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text",
                  doc_id: str = "doc_id", rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Mine voters and fit the models on at most ``rows`` documents of ``labels`` (1: toxic)."""
+    """Mine voters on at most ``rows`` documents of ``labels`` (1: toxic), and fit the label model to all ``docs``.
+
+    The classifier is trained on the posterior labels of those documents and about ``rows`` others.
+    """
     sample = labelled_docs(docs, labels, label, rows, text, doc_id)
 
     def marks_of(texts: pa.Array) -> list[pa.Array]:
@@ -145,20 +203,35 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
             .where("toxic > 1"))
     odds = F.log((F.col("toxic") + 0.5) / (toxic_rows + 1)) - F.log((F.col("clean") + 0.5) / (clean_rows + 1))
     best = seen.orderBy(F.desc(F.col("toxic") * odds), "mark").limit(CANDIDATES).collect()
-    voters = np.sort(np.array([row.mark for row in best], np.int64).view(np.uint64))
-
-    def votes_of(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([x.tobytes() for x in np.packbits(votes(texts, voters), axis=1)], pa.binary())]
-
-    rows_found = sorted((bytes(row.votes), row.label) for row in words_of.per_text(
-        sample, votes_of, "votes binary", keep=["label"]).select("row.label", "votes").collect())
-    packed = np.frombuffer(b"".join(v for v, _ in rows_found), np.uint8).reshape(len(rows_found), -1)
-    fired = np.unpackbits(packed, axis=1, count=len(voters)).astype(bool)
-    toxic = np.array([y == 1 for _, y in rows_found])
-    chosen = np.sort(np.array(choose_voters(fired, toxic), int))
-    fired = fired[:, chosen].astype(float)
-    weights = fit_linear(fired, posterior(fired, toxic) if len(chosen) else toxic.astype(float))
-    return ToxicityModel(voters[chosen], weights[:-1], float(weights[-1]))
+    candidates = np.array([row.mark for row in best], np.int64).view(np.uint64)
+
+    def votes_on(texts: DataFrame, voters: np.ndarray, keep: list[str]) -> DataFrame:
+        order = np.argsort(voters)
+        back = np.argsort(order)
+        return words_of.per_text(texts, lambda t: [packed(votes(t, voters[order])[:, back])], "votes binary", keep=keep)
+
+    found = votes_on(sample, candidates, ["label"]).select("row.label", "votes").orderBy("votes", "label").collect()
+    fired = unpacked([row.votes for row in found], len(candidates))
+    toxic = np.array([row.label == 1 for row in found])
+    chosen = choose_voters(fired.astype(bool), toxic)
+    if not chosen:
+        return ToxicityModel(np.empty(0, np.uint64), np.zeros(0), float(np.log(toxic_rows / clean_rows)))
+    rates = [(fired[kind][:, chosen].sum(axis=0) + few) / (kind.sum() + 1) for kind, few in ((toxic, 0.5), (~toxic, 0.05))]
+    start = LabelModel(toxic_rows / total.n, *rates, np.eye(len(chosen)))
+    every = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    shared_dir(docs.sparkSession)
+    patterns = votes_on(every, candidates[chosen], ["id"]).groupBy("votes").agg(F.count("*").alias("n")).checkpoint()
+    model = fit_label_model(patterns, start)
+
+    # Voters first, then the best other marks.
+    seen_marks = [*chosen, *[k for k in range(len(candidates)) if k not in set(chosen)][:OTHER_MARKS]]
+    part = rows / max(1, patterns.agg(F.sum("n")).first()[0] or 0)
+    others = every.where(F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000_007)) < part * 1_000_000_007)
+    more = votes_on(others, candidates[seen_marks], ["id"]).select("votes").orderBy("votes").collect()
+    x = np.vstack([fired[:, seen_marks], *([unpacked([row.votes for row in more], len(seen_marks))] if more else [])])
+    weights = fit_linear(x, model.posterior(x[:, :len(chosen)]))
+    order = np.argsort(candidates[seen_marks])
+    return ToxicityModel(candidates[seen_marks][order], weights[:-1][order], float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
