@@ -42,6 +42,9 @@ CANDIDATES = 3_000
 VOTERS = 64
 OTHER_MARKS = 448
 
+# Rows of votes that become numbers at once; the others stay at one byte a vote.
+ROWS_AT_ONCE = 1_000
+
 # Weight of the rates found on labelled documents in the label model's rates.
 TRUST = 0.3
 
@@ -84,17 +87,19 @@ class ToxicityModel(NamedTuple):
 
 def choose_voters(fired: np.ndarray, toxic: np.ndarray) -> list[int]:
     """Voters that together reach the toxic texts, each new one chiefly those that few others reach."""
-    worth = np.where(toxic, 1.0, -3.0 * toxic.sum() / max(1, (~toxic).sum()))
-    left = fired.astype(np.float32)
+    clean = np.flatnonzero(~toxic)
+    cost = 3.0 * toxic.sum() / max(1, len(clean)) * sum(fired[clean[at:at + ROWS_AT_ONCE]].sum(axis=0) for at in range(0, max(1, len(clean)), ROWS_AT_ONCE))
+    reached = fired[toxic]
+    worth = np.ones(len(reached))
     chosen: list[int] = []
     while len(chosen) < min(VOTERS, fired.shape[1]):
-        gain = worth @ left
+        gain = sum(worth[at:at + ROWS_AT_ONCE] @ reached[at:at + ROWS_AT_ONCE] for at in range(0, len(reached), ROWS_AT_ONCE)) - cost
+        gain[chosen] = 0
         best = int(gain.argmax())
-        if gain[best] < max(1.0, 0.002 * toxic.sum()):
+        if gain[best] < max(1.0, 0.002 * len(reached)):
             break
         chosen.append(best)
-        worth = np.where(fired[:, best] & toxic, worth / 2, worth)
-        left[:, best] = 0
+        worth = np.where(reached[:, best], worth / 2, worth)
     return chosen
 
 
@@ -119,7 +124,7 @@ def packed(fired: np.ndarray) -> pa.Array:
 
 
 def unpacked(rows: list[bytes], voters: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1), axis=1, count=voters).astype(float)
+    return np.unpackbits(np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1), axis=1, count=voters).view(bool)
 
 
 def vote_sums(patterns: DataFrame, model: LabelModel) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +135,7 @@ def vote_sums(patterns: DataFrame, model: LabelModel) -> tuple[np.ndarray, np.nd
         toxic, clean = np.zeros((size, size)), np.zeros((size, size))
         for batch in batches:
             if batch.num_rows:
-                fired = unpacked(batch.column(0).to_pylist(), size - 1)
+                fired = unpacked(batch.column(0).to_pylist(), size - 1).astype(float)
                 belief, n = model.posterior(fired), batch.column(1).to_numpy()
                 fired = np.hstack([np.ones((len(fired), 1)), fired])
                 toxic += fired.T @ (fired * (n * belief)[:, None])
@@ -169,12 +174,14 @@ def fit_label_model(patterns: DataFrame, start: LabelModel, rounds: int = 8) ->
 
 def fit_linear(x: np.ndarray, target: np.ndarray, decay: float = 1e-4, rounds: int = 25) -> np.ndarray:
     """Logistic regression on soft labels by Newton's method; the last weight is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(x.shape[1] + 1)
     for _ in range(rounds):
-        guess = 1 / (1 + np.exp(-(x @ weights).clip(-30, 30)))
-        slope = x.T @ (guess - target) / len(x) + decay * weights
-        curve = (x * (guess * (1 - guess))[:, None]).T @ x / len(x) + decay * np.eye(len(weights))
+        slope, curve = decay * weights, decay * np.eye(len(weights))
+        for at in range(0, len(x), ROWS_AT_ONCE):
+            part = np.hstack([x[at:at + ROWS_AT_ONCE], np.ones((len(x[at:at + ROWS_AT_ONCE]), 1))])
+            guess = 1 / (1 + np.exp(-(part @ weights).clip(-30, 30)))
+            slope += part.T @ (guess - target[at:at + ROWS_AT_ONCE]) / len(x)
+            curve += (part * (guess * (1 - guess))[:, None]).T @ part / len(x)
         weights -= np.linalg.solve(curve, slope)
     return weights
 
@@ -213,10 +220,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
     found = votes_on(sample, candidates, ["label"]).select("row.label", "votes").orderBy("votes", "label").collect()
     fired = unpacked([row.votes for row in found], len(candidates))
     toxic = np.array([row.label == 1 for row in found])
-    chosen = choose_voters(fired.astype(bool), toxic)
+    chosen = choose_voters(fired, toxic)
     if not chosen:
         return ToxicityModel(np.empty(0, np.uint64), np.zeros(0), float(np.log(toxic_rows / clean_rows)))
-    rates = [(fired[kind][:, chosen].sum(axis=0) + few) / (kind.sum() + 1) for kind, few in ((toxic, 0.5), (~toxic, 0.05))]
+    rates = [(fired[:, chosen][kind].sum(axis=0) + few) / (kind.sum() + 1) for kind, few in ((toxic, 0.5), (~toxic, 0.05))]
     start = LabelModel(toxic_rows / total.n, *rates, np.eye(len(chosen)))
     every = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
     shared_dir(docs.sparkSession)
@@ -229,7 +236,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
     others = every.where(F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000_007)) < part * 1_000_000_007)
     more = votes_on(others, candidates[seen_marks], ["id"]).select("votes").orderBy("votes").collect()
     x = np.vstack([fired[:, seen_marks], *([unpacked([row.votes for row in more], len(seen_marks))] if more else [])])
-    weights = fit_linear(x, model.posterior(x[:, :len(chosen)]))
+    weights = fit_linear(x, model.posterior(x[:, :len(chosen)].astype(float)))
     order = np.argsort(candidates[seen_marks])
     return ToxicityModel(candidates[seen_marks][order], weights[:-1][order], float(weights[-1]))
 
