@@ -167,6 +167,36 @@ def test_language_model_adds_up_to_one(spark):
         assert total == pytest.approx(1)
 
 
+def test_language_model_knows_pairs_of_rare_words(spark, monkeypatch):
+    """Scores equal those from counting all pairs by hand, though few words have a class and counts lie in many partitions."""
+    monkeypatch.setattr(katz, "OWN_CLASSES", 5)
+    monkeypatch.setattr(katz, "PARTITION_TOKENS", 150)
+    own = random.Random(4)
+    words = [f"w{k}" for k in range(60)]
+    texts = [(k, " ".join(own.choices(words, [1 / (j + 1) for j in range(60)], k=own.randint(0, 40)))) for k in range(80)] + [(81, "w1 new w59 newer new")]
+    model, scored = katz.score_documents(table(spark, texts), F.col("doc_id") % 5 != 1)
+    docs = {k: ["<s>", *t.split(), "</s>"] for k, t in texts}
+    pairs = Counter(p for k, ws in docs.items() if k % 5 != 1 for p in zip(ws, ws[1:]))
+    count = Counter()
+    for (_, b), n in pairs.items():
+        count[b] += n
+    discount = katz.discounts([sum(n == r for n in pairs.values()) for r in range(1, katz.DISCOUNTED + 2)])
+    alone = lambda w: (count[w] + 0.1) / (count.total() + 0.1 * (len(count) + 1))
+
+    def chance(a, b):
+        after = {y: n for (x, y), n in pairs.items() if x == a}
+        kept = {y: n * (discount[n] if n <= katz.DISCOUNTED else 1) for y, n in after.items()}
+        total = sum(after.values()) + (sum(kept.values()) >= sum(after.values()) - 1e-6)
+        if not after:
+            return alone(b)
+        return kept[b] / total if b in kept else (1 - sum(kept.values()) / total) / (1 - sum(map(alone, after))) * alone(b)
+
+    assert model.parts > 5
+    for r in scored.collect():
+        ws = docs[r.row.doc_id]
+        assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in zip(ws, ws[1:])))
+
+
 def test_pieces_match_the_library_and_give_texts_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary, library = pieces.read_vocabulary(path), sentencepiece.SentencePieceProcessor(model_file=path)
