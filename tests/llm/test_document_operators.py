@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -275,6 +276,18 @@ def test_label_model_learns_rates_without_labels(spark):
     assert learned.mean() < given.mean()
 
 
+def test_choosing_voters_takes_little_memory():
+    """10,000 texts with 3,000 voters take 30 MB; choosing needs no number of four or eight bytes for each vote."""
+    own = np.random.default_rng(5)
+    toxic, fired = own.random(10_000) < 0.1, own.integers(0, 50, (10_000, 3_000), np.uint8) == 0
+    fired[:, 7] = toxic
+    tracemalloc.start()
+    chosen = toxicity.choose_voters(fired, toxic)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert chosen[0] == 7 and peak < 80e6
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     items, labels = docs.selectExpr("id item_id", "text"), docs.selectExpr("doc_id", "1 quality", "1 toxic")
