@@ -7,6 +7,7 @@ import os
 import pytest
 
 from orderscope import jobs
+from orderscope.operators.dedup import one_per_key
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -30,3 +31,12 @@ def test_projection_reaches_the_scan(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<txn_type:string,order_sku_key:bigint,txn_date:date,txn_dttm:timestamp_ntz>" in plan
     assert "PushedFilters: [IsNotNull(txn_type), EqualTo(txn_type,ALLOC)]" in plan
+
+
+def test_dropping_copies_sorts_no_whole_input_split(spark):
+    """Rows are sorted in their key's partition only, after the shuffle."""
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c")], "id long, text string")
+    once = one_per_key(rows, ["id"])
+    before_shuffle = once._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+    assert {tuple(r) for r in once.collect()} == {(1, "a"), (2, "b"), (None, "c")} and once.count() == 3
