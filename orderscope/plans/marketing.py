@@ -4,6 +4,7 @@ the one-row-per-order marketing summary that combines them with the order match.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,18 +112,35 @@ def summary_columns(chains=config.ACQUISITION_CHAINS) -> list[str]:
              *[f"{c}_ind" for c in acquisition_columns(chains)], "created_date", "date_last_modified"])
 
 
-def first_source(column: str, sources: int, source: str = "_src") -> Column:
-    """Greatest value of a group's first source (0, 1, ...) that has one.
+def first_complete(values: Sequence[tuple[Column, Column]]) -> Column:
+    """The first source's value; each source is its greatest value and whether all its rows have one.
 
     Rows without a value fall back on the next source, so a source that also
     has such rows competes with the ones after it.
     """
     value = F.lit(None)
-    for number in reversed(range(sources)):
-        own = F.when(F.col(source) == number, F.col(column))
-        complete = F.min(F.when(F.col(source) == number, F.col(column).isNotNull()))
-        value = F.when(complete, F.max(own)).otherwise(F.greatest(F.max(own), value))
-    return value.alias(column)
+    for greatest, complete in reversed(values):
+        value = F.when(complete, greatest).otherwise(F.greatest(greatest, value))
+    return value
+
+
+def first_source(column: str, sources: int, source: str = "_src") -> Column:
+    """Greatest value of a group's first source (0, 1, ...) that has one (see ``first_complete``)."""
+    own = [F.when(F.col(source) == number, F.col(column)) for number in range(sources)]
+    has = [F.when(F.col(source) == number, F.col(column).isNotNull()) for number in range(sources)]
+    return first_complete([(F.max(value), F.min(there)) for value, there in zip(own, has)]).alias(column)
+
+
+def per_order(rows: DataFrame, source: str, shared: Sequence[str]) -> DataFrame:
+    """Greatest value of each column per order.
+
+    The ``shared`` columns, which other sources have too, are named after the
+    ``source``, with whether all rows have a value beside them.
+    """
+    own = [c for c in rows.columns if c not in ("order_header_key", *shared)]
+    return rows.groupBy("order_header_key").agg(
+        *[F.max(c).alias(c) for c in own], *[F.max(c).alias(f"{source}_{c}") for c in shared],
+        *[F.min(F.col(c).isNotNull()).alias(f"{source}_has_{c}") for c in shared])
 
 
 def order_marketing_summary(t: Tables, window: DateWindow, as_of: dt.date,
@@ -130,46 +148,53 @@ def order_marketing_summary(t: Tables, window: DateWindow, as_of: dt.date,
     """One marketing row per order combining four partial views of it.
 
     The sources are the order match (reportable statuses, flags recoded Y/N),
-    touches, the device profile and acquisition flags.  They are unioned and
-    collapsed in one aggregate: each column takes its greatest value, and
-    date, store and suite come from the first source, in that order, that has
-    a value (see ``first_source``).  ``matched`` is a stored order match table; without it the match
-    is computed over ``window``.
+    touches, the device profile and acquisition flags.  Each is reduced to one
+    row per order by itself, with its own few columns, before they are joined:
+    rows as wide as the summary would take much memory to sort.  Each column
+    takes its greatest value, and date, store and suite come from the first
+    source, in that order, that has a value (see ``first_complete``).
+    ``matched`` is a stored order match table; without it the match is
+    computed over ``window``.
     """
     orders = t.order_header.filter(window.contains("order_date")).select(
-        "order_header_key", "web_ord_num", F.col("order_date").alias("oh_date"),
-        F.col("webstore_key").alias("oh_store"))
+        "order_header_key", "web_ord_num", "order_date", "webstore_key")
     m = matched if matched is not None else clickstream.order_match(t, window)
-    match = (m.filter(F.col("order_header_key").isNotNull() & window.contains("match_date")
-                      & ~F.col("status").isin(*SUMMARY_EXCLUDED_STATUSES))
-             .join(orders.select("order_header_key"), "order_header_key", "left_semi")
-             .select("order_header_key", F.col("match_date").alias("order_date"), "webstore_key",
-                     "report_suite", F.col("status").alias("match_status"), "checkout_type", "internal_flag",
-                     "payment_methods",
-                     *[F.when(F.col(src) == 1, "Y").otherwise("N").alias(dst) for dst, src in MATCH_FLAGS.items()],
-                     F.lit(0).alias("_src")))
-    touch = (touch_attribution(t, window).join(orders, "order_header_key")
-             .select("order_header_key", F.col("oh_date").alias("order_date"), F.col("oh_store").alias("webstore_key"),
-                     "report_suite", "ft_channel_key", "ft_campaign", "lt_channel_key", "lt_campaign",
-                     F.lit(1).alias("_src")))
-    device = (order_device_profile(t, window).join(orders, "order_header_key")
-              .select("order_header_key", F.col("oh_date").alias("order_date"),
-                      F.col("oh_store").alias("webstore_key"), "report_suite",
-                      F.col("browser_name").alias("browser_version"), F.col("browser_family").alias("browser_name"),
-                      "device_name", "device_type", "visit_num", "geo_dma_name", F.lit(2).alias("_src")))
-    acq_cols = acquisition_columns()
-    acq = (acquisition_flags(t, window)
-           .join(orders.withColumn("transaction_id", F.col("web_ord_num").cast("string")), "transaction_id")
-           .select("order_header_key", F.col("oh_date").alias("order_date"), F.col("oh_store").alias("webstore_key"),
-                   *[F.col(c).alias(f"{c}_ind") for c in acq_cols], F.lit(3).alias("_src")))
-    allrows = (match.unionByName(touch, allowMissingColumns=True)
-               .unionByName(device, allowMissingColumns=True)
-               .unionByName(acq, allowMissingColumns=True))
-    first_of = ("order_date", "webstore_key", "report_suite")
-    aggs = [first_source(c, 4) for c in first_of]
-    others = [c for c in summary_columns() if c not in ("order_header_key", *first_of, "created_date",
-                                                         "date_last_modified")]
-    aggs += [F.max(c).alias(c) for c in others]
-    g = allrows.groupBy("order_header_key").agg(*aggs)
-    return g.select(*[c for c in summary_columns() if c not in ("created_date", "date_last_modified")],
-                    F.lit(as_of).alias("created_date"), F.lit(as_of).alias("date_last_modified"))
+    match = per_order(
+        m.filter(F.col("order_header_key").isNotNull() & window.contains("match_date")
+                 & ~F.col("status").isin(*SUMMARY_EXCLUDED_STATUSES))
+        .select("order_header_key", F.col("match_date").alias("order_date"), "webstore_key", "report_suite",
+                F.col("status").alias("match_status"), "checkout_type", "internal_flag", "payment_methods",
+                *[F.when(F.col(src) == 1, "Y").otherwise("N").alias(dst) for dst, src in MATCH_FLAGS.items()]),
+        "match", ["order_date", "webstore_key", "report_suite"])
+    touch = per_order(touch_attribution(t, window).drop("order_date").withColumn("touched", F.lit(True)),
+                      "touch", ["report_suite"])
+    device = order_device_profile(t, window).select(
+        "order_header_key", F.col("report_suite").alias("device_report_suite"), F.col("browser_name").alias("browser_version"),
+        F.col("browser_family").alias("browser_name"), "device_name", "device_type", "visit_num", "geo_dma_name",
+        F.lit(True).alias("profiled"))
+    acquired = per_order(
+        acquisition_flags(t, window)
+        .join(orders.withColumn("transaction_id", F.col("web_ord_num").cast("string")), "transaction_id")
+        .select("order_header_key", "order_date", "webstore_key", *[F.col(c).alias(f"{c}_ind") for c in acquisition_columns()]),
+        "acquired", ["order_date", "webstore_key"])
+    placed = per_order(orders.drop("web_ord_num"), "placed", ["order_date", "webstore_key"])
+    # Orders without a key can only have acquisition flags, hence the outer join.
+    rows = (placed.join(match, "order_header_key", "left").join(touch, "order_header_key", "left")
+            .join(device, "order_header_key", "left").join(acquired, "order_header_key", "full"))
+
+    def given(source: str, column: str) -> tuple[Column, Column]:
+        return F.col(f"{source}_{column}"), F.col(f"{source}_has_{column}")
+
+    visited = F.coalesce("touched", "profiled")
+
+    def from_first(column: str) -> Column:
+        placed_value = tuple(F.when(visited, x) for x in given("placed", column))
+        return first_complete([given("match", column), placed_value, given("acquired", column)])
+
+    suite = F.col("device_report_suite")
+    firsts = {"order_date": from_first("order_date"), "webstore_key": from_first("webstore_key"),
+              "report_suite": first_complete([given("match", "report_suite"), given("touch", "report_suite"),
+                                              (suite, suite.isNotNull())])}
+    dates = {c: F.lit(as_of) for c in ("created_date", "date_last_modified")}
+    return (rows.select(*[(firsts | dates).get(c, F.col(c)).alias(c) for c in summary_columns()])
+            .filter(F.col("order_date").isNotNull()))

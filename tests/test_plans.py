@@ -3,11 +3,13 @@ joins or Python UDFs, and reads only the columns it needs."""
 
 import inspect
 import os
+import re
 
 import pytest
 
 from orderscope import jobs
 from orderscope.operators.dedup import one_per_key
+from orderscope.plans import marketing
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -40,3 +42,11 @@ def test_dropping_copies_sorts_no_whole_input_split(spark):
     before_shuffle = once._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
     assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
     assert {tuple(r) for r in once.collect()} == {(1, "a"), (2, "b"), (None, "c")} and once.count() == 3
+
+
+def test_marketing_summary_sorts_no_rows_as_wide_as_itself(spark, small_dir):
+    """Each source is reduced with its own few columns; wide, mostly null rows take much memory to sort."""
+    query = jobs.order_marketing_summary(spark, small_dir)._jdf.queryExecution()
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(query, "formatted")
+    widths = [int(n) for n in re.findall(r"\) (?:Sort|Exchange)\nInput \[(\d+)\]", plan)]
+    assert widths and max(widths) < 0.75 * len(marketing.summary_columns())
