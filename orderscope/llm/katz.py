@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.llm import text as words_of
+from orderscope.llm.storage import shuffles_dropped
 from orderscope.session import shared_dir
 
 RARE, END, START, FIRST_OWN = 0, 1, 2, 3
@@ -252,7 +253,8 @@ def discounts(ones: list[int]) -> np.ndarray:
 def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
     """The model's bounded part, and its count tables; ``docs`` have ``text`` and ``train``."""
     shared_dir(docs.sparkSession)
-    words = word_counts(docs).checkpoint()
+    with shuffles_dropped(docs.sparkSession):
+        words = word_counts(docs).checkpoint()
     total = words.agg(F.sum("n"), F.count("*")).first()
     texts = docs.where("train").count()
     tokens, types = (total[0] or 0) + texts, total[1] + (texts > 0)
@@ -268,7 +270,8 @@ def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
     size = len(alone)
     model = Model(own, own_counts, max(1, -(-tokens // PARTITION_TOKENS)), texts, tokens, types,
                   classes.sum(), alone, np.ones(DISCOUNTED + 1), np.zeros(size), np.zeros(size))
-    pairs = pair_counts(docs, model).checkpoint()
+    with shuffles_dropped(docs.sparkSession):
+        pairs = pair_counts(docs, model).checkpoint()
 
     def how_many(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

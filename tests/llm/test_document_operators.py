@@ -316,3 +316,16 @@ def test_near_copies_are_found_by_edits(spark):
     found = [classes[2 * k] == classes[2 * k + 1] for k in range(120)]
     assert sum(f and p for f, p in zip(found, pairs)) >= 0.9 * sum(pairs) > 50
     assert not any(f and not p for f, p in zip(found, pairs)) and len(set(classes.values())) == 240 - sum(found)
+
+
+def test_language_model_leaves_no_shuffle_files_of_stored_counts(spark):
+    def shuffles():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = [files.apply(k).getName() for k in range(files.size())]
+        return {int(name.split("_")[1]) for name in names if name.startswith("shuffle_")}
+
+    spark.range(9).groupBy("id").count().collect()
+    last = max(shuffles())
+    docs = spark.createDataFrame([("one two three two",), ("two three four",)], "text string").withColumn("train", F.lit(True))
+    model, _ = katz.fit(docs)
+    assert model.tokens == 9 and last in shuffles() and last + 1 not in shuffles()
