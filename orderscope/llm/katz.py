@@ -152,7 +152,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counts(np.uint64)
         for batch in batches:
-            for part in words_of.slices(batch.column(0)):
+            for part in words_of.slices(batch.column(0), words_of.PACK_BYTES):
                 counts.add(*np.unique(words_of.words(batch.column(0)[part], words_of.NOT_SPACE).hash, return_counts=True))
         keys, n = counts.total()
         for at in range(0, len(keys), 100_000):
@@ -185,7 +185,7 @@ def pair_counts(docs: DataFrame, model: Model) -> DataFrame:
         m = shared.value
         counts = Counts(np.uint32)
         for batch in batches:
-            for part in words_of.slices(batch.column(0)):
+            for part in words_of.slices(batch.column(0), words_of.PACK_BYTES):
                 texts = batch.column(0)[part]
                 _, before, word = m.pairs(words_of.words(texts, words_of.NOT_SPACE), len(texts))
                 own = (before < CLASSES) & (word < CLASSES)
@@ -381,7 +381,7 @@ def score(docs: DataFrame, model: Model, tables: DataFrame) -> DataFrame:
         m = shared.value
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in words_of.slices(batch.column(1)):
+            for part in words_of.slices(batch.column(1), words_of.PACK_BYTES):
                 for at in range(part.start, part.stop, 65_536):
                     texts = batch.column(1)[at:min(part.stop, at + 65_536)]
                     block += 1

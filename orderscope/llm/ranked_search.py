@@ -72,7 +72,7 @@ def _statistics(docs: DataFrame, index: Index) -> dict[int, int]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, documents, length = np.zeros(len(shared.value), np.int64), 0, 0
         for batch in batches:
-            for some in words_of.slices(batch.column(0)):
+            for some in words_of.slices(batch.column(0), words_of.PACK_BYTES):
                 _, term, _, lengths = term_counts(batch.column(0)[some], shared.value)
                 held += np.bincount(term, minlength=len(held))
                 documents += int(np.count_nonzero(lengths))
@@ -97,7 +97,7 @@ def _search(docs: DataFrame, index: Index, k: int, item_type: str) -> DataFrame:
         n_items, holders = len(index.ids), np.diff(index.first)
         best = Best(n_items, k)
         for batch in batches:
-            for some in words_of.slices(batch.column(1)):
+            for some in words_of.slices(batch.column(1), words_of.PACK_BYTES):
                 ids = batch.column(0)[some]
                 has_id, ids = ids.is_valid().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy()
                 doc, term, times, lengths = term_counts(batch.column(1)[some], index.terms)

@@ -18,8 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text bytes handled at once; the arrays of one slice take about 40 times that.
-SLICE_BYTES = 2 << 20
+# Text bytes handled at once.  The arrays of one slice take about 40 times that in
+# each Python worker, and an executor may have several workers per core.
+SLICE_BYTES = 1 << 20
+
+# The same where each slice's result is packed and sent on: large packs are smaller in all.
+PACK_BYTES = 2 << 20
 
 _BYTE = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.uint8)
@@ -149,12 +153,12 @@ class RangeHash:
         return mix((self.sums[stop] - self.sums[start]) * self.inverse[start] + (stop - start).astype(np.uint64))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Row ranges of about ``SLICE_BYTES`` of text each; a longer text stands alone."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Row ranges of about ``size`` bytes of text each; a longer text stands alone."""
     if not len(texts):
         return
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    group = np.cumsum(sizes.astype(np.int64)) // SLICE_BYTES
+    group = np.cumsum(sizes.astype(np.int64)) // size
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
     for a, b in zip(cuts, cuts[1:]):
         yield slice(a, b)

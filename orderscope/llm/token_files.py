@@ -46,7 +46,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int, text:
         encoder = words_of.once_per_worker(job, lambda: ByteEncoder(content.value))
         part, first = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for some in words_of.slices(batch.column(1)):
+            for some in words_of.slices(batch.column(1), words_of.PACK_BYTES):
                 ids, ends = array("I"), [0]  # takes lists of numbers faster than numpy does
                 for body in batch.column(1)[some].to_pylist():
                     ids.extend(encoder.encode(body))

@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderscope.llm import (decontamination, edits, katz, near_copies, near_lines, pieces, quality, repeats, token_counts,
+from orderscope.llm import (decontamination, edits, katz, near_copies, near_lines, pieces, quality, repeats, text, token_counts,
                             toxicity, vectors)
 from orderscope.llm.components import components
 
@@ -329,3 +329,13 @@ def test_language_model_leaves_no_shuffle_files_of_stored_counts(spark):
     docs = spark.createDataFrame([("one two three two",), ("two three four",)], "text string").withColumn("train", F.lit(True))
     model, _ = katz.fit(docs)
     assert model.tokens == 9 and last in shuffles() and last + 1 not in shuffles()
+
+
+def test_looking_at_many_words_takes_little_memory():
+    texts = pa.array([prose(1_000)] * 1_000)
+    tracemalloc.start()
+    for part in text.slices(texts):
+        quality.features(texts[part])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 45 << 20
