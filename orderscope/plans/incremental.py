@@ -104,7 +104,7 @@ def order_marketing_refresh(spark: SparkSession, t: Tables, target: str, as_of:
         prev = as_of - dt.timedelta(days=1)
         year = config.year_to_yesterday(prev)
         first = marketing.order_marketing_summary(t, year, prev, clickstream.complete_order_match(t, year, year.start))
-        sinks.replace_table(first, target, ["order_date"])
+        sinks.replace_table(sinks.stage(spark, first, "marketing-year"), target, ["order_date"])
     window = config.lookback(as_of, days, include_today=False, clamp_to_fiscal_start=True)
     matched = clickstream.complete_order_match(t, window, config.fiscal_start(window.end))
     recent = marketing.order_marketing_summary(t, window, as_of, matched)

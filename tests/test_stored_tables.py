@@ -110,3 +110,15 @@ def test_tables_stored_by_order_join_without_a_shuffle(spark, data_root):
             spark.conf.set(key, value)
         for table in buckets.ORDER_TABLES:
             spark.sql(f"DROP TABLE IF EXISTS {name}{table}")
+
+
+def test_staged_tables_are_computed_in_small_partitions(spark):
+    before = {k: spark.conf.get(k) for k in (sinks.PARTITION_SIZE, "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = sinks.stage(spark, spark.range(4_000_000).select(F.xxhash64("id").alias("k")).repartition("k"), "small")
+        assert spark.conf.get(sinks.PARTITION_SIZE) == before[sinks.PARTITION_SIZE]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before["spark.sql.shuffle.partitions"])
+    counts = [r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()]
+    assert sum(counts) == 4_000_000 and max(counts) < 300_000
