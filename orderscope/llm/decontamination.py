@@ -224,4 +224,4 @@ def remove_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
             columns[at] = _without_hits(columns[at], batch.column(1))
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return found.mapInArrow(clean, docs.schema)
+    return found.mapInArrow(words_of.giving_back(clean), docs.schema)

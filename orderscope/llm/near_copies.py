@@ -160,7 +160,7 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             same = [alike(np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32)) for x, y in zip(a, b)]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    return both.mapInArrow(check, "a long, b long")
+    return both.mapInArrow(words_of.giving_back(check), "a long, b long")
 
 
 def first_runs(texts: pa.Array, common: np.ndarray, often: np.ndarray, similarity: float = SHARED_RUNS) -> tuple[np.ndarray, ...]:
@@ -202,7 +202,7 @@ def unlinked_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame) -> D
                 _, once = np.unique(hashes ^ words_of.mix(doc.astype(np.uint64)), return_index=True)
                 yield pa.RecordBatch.from_arrays([words_of.signed(hashes[once])], names=["run"])
 
-    common = (texts.where(F.pmod(F.xxhash64("version"), F.lit(SAMPLED)) == 0).select("text").mapInArrow(all_runs, "run long")
+    common = (texts.where(F.pmod(F.xxhash64("version"), F.lit(SAMPLED)) == 0).select("text").mapInArrow(words_of.giving_back(all_runs), "run long")
               .groupBy("run").count().where(F.col("count") >= COMMON).orderBy(F.desc("count"), "run").limit(COMMON_RUNS).toArrow())
     hashes, often = common["run"].to_numpy().view(np.uint64), common["count"].to_numpy()
     order = np.argsort(hashes)

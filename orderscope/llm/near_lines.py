@@ -94,7 +94,7 @@ def _keys(docs: DataFrame, edits: int, probe: bool) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([words_of.signed(x) for x in segment_keys(batch.column(0)[part], edits, probe)],
                                                  names=["key", "line", "digest"])
 
-    return docs.select("text").mapInArrow(run, "key long, line long, digest long")
+    return docs.select("text").mapInArrow(words_of.giving_back(run), "key long, line long, digest long")
 
 
 def near_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:

@@ -191,7 +191,19 @@ def per_text(docs: DataFrame, compute: Callable[[pa.Array], list], fields: str,
             for part in slices(texts):
                 yield pa.RecordBatch.from_arrays([row[part], *compute(texts[part])], names=out)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(giving_back(run), schema)
+
+
+def giving_back(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run`` for ``mapInArrow``, with Arrow's free memory given back when a task ends.
+
+    Python workers stay for later tasks, and Arrow would keep in each what its largest task took.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return task
 
 
 def forget_other_jobs(job: str) -> None:

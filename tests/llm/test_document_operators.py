@@ -339,3 +339,16 @@ def test_looking_at_many_words_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 45 << 20
+
+
+def test_workers_give_back_free_memory_when_a_task_ends():
+    def resident():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    def wide(batches):
+        yield from [pa.record_batch([["y" * 300_000]], names=["text"]) for _ in range(400)]
+
+    before = resident()
+    assert sum(1 for _ in text.giving_back(wide)(iter(()))) == 400
+    assert resident() - before < 60
