@@ -6,9 +6,10 @@ along its output links) relax the best score there, so one pass finds the
 best segmentation.  For a unigram model that is the highest sum of piece
 scores.  A BPE model's scores only rank its merges; there a piece may follow
 another only if merging leaves the two side by side, which makes the path
-unique and equal to the merges' result.  No piece goes on over a blank or a
-line break, so texts split there, and each worker remembers the stretches it
-has seen.
+unique and equal to the merges' result.  So for such a model the longest piece
+at each place is tried first, and shorter ones only where that leads nowhere.
+No piece goes on over a blank or a line break, so texts split there, and each
+worker remembers the stretches it has seen.
 
 Characters without a piece become byte pieces, so decoding gives every text
 back exactly.  Null texts have null pieces, empty texts none.
@@ -16,7 +17,9 @@ back exactly.  Null texts have null pieces, empty texts none.
 
 from __future__ import annotations
 
+import string
 import uuid
+from array import array
 from typing import NamedTuple
 
 import ahocorasick
@@ -35,6 +38,9 @@ CACHED_STRETCHES = 250_000
 CACHED_PAIRS = 500_000
 LONGEST_CACHED = 100
 
+# Marks that often follow a word; without them there are far fewer stretches to remember.
+MARKS = string.punctuation
+
 
 class Vocabulary(NamedTuple):
     """What encoding needs of a model: normal pieces with scores, byte pieces, and the text of every id."""
@@ -107,17 +113,23 @@ class Encoder(dict):
             self.automaton.add_word(piece, (len(piece), k, score))
         self.automaton.make_automaton()
         self.neighbours = Neighbours(pieces) if vocabulary.merges else None
-        # Characters that no piece has right after a letter or digit: a piece always ends before them.
-        self.tails = set(".,;:!?") - {b for piece, _, _ in pieces for a, b in zip(piece, piece[1:]) if a.isalnum()}
+        self.ids = {piece: k for piece, k, _ in pieces}
+        # Length of the longest piece by its first four characters.
+        self.reach = {piece[:4]: len(piece) for piece in sorted(self.ids, key=len)}
+        # Whether a path of fitting neighbours always exists: every character of a piece is a piece itself.
+        self.walks = vocabulary.merges and all(c in self.ids for piece in self.ids for c in piece)
+        # Two characters that stand side by side in a piece; between any others a piece always ends.
+        self.together = {piece[k:k + 2] for piece in self.ids for k in range(len(piece) - 1)}
         # A character without pieces scores less than any piece.
         self.fallback = min((score for _, _, score in pieces), default=-1.0) - 10
 
     def __missing__(self, stretch: str) -> bytes:
         ids = self.older.pop(stretch, None)
         if ids is None:
-            if stretch[-1] in self.tails and stretch[-2:-1].isalnum():
-                return self[stretch[:-1]] + self[stretch[-1]]
-            ids = np.array(self.best(stretch), np.int32).tobytes()
+            word = len(stretch.rstrip(MARKS))
+            if 0 < word < len(stretch) and stretch[word - 1:word + 1] not in self.together:
+                return self[stretch[:word]] + self[stretch[word:]]
+            ids = array("i", self.walk(stretch) if self.walks else self.best(stretch)).tobytes()
         if len(stretch) <= LONGEST_CACHED:
             if len(self) >= CACHED_STRETCHES:
                 self.older = dict(self)
@@ -125,6 +137,30 @@ class Encoder(dict):
             self[stretch] = ids
         return ids
 
+    def walk(self, stretch: str) -> list[int]:
+        """Ids of the only segmentation whose neighbours all stay apart when merged."""
+        ids, neighbours, reach, n = self.ids, self.neighbours, self.reach, len(stretch)
+        path: list[tuple[int, int]] = []  # start and id of each piece so far; id -1: bytes
+        closed = set()  # places from which no piece leads on
+        at, before, end = 0, -1, min(n, reach.get(stretch[:4], 3))
+        while at < n:
+            while end > at:
+                k = ids.get(stretch[at:end])
+                if k is not None and end not in closed and (before < 0 or neighbours[before << 32 | k]):
+                    break
+                end -= 1
+            else:
+                if stretch[at] in ids:  # step back, and try a shorter piece there
+                    closed.add(at)
+                    end = at - 1
+                    at, _ = path.pop()
+                    before = path[-1][1] if path else -1
+                    continue
+                k, end = -1, at + 1
+            path.append((at, k))
+            at, before, end = end, k, min(n, end + reach.get(stretch[end:end + 4], 3))
+        return [i for at, k in path for i in ([k] if k >= 0 else [self.byte_ids[b] for b in stretch[at].encode()])]
+
     def best(self, stretch: str) -> list[int]:
         """Ids of the segmentation with the highest score; longer last pieces win ties."""
         n = len(stretch)

@@ -207,6 +207,15 @@ def test_pieces_match_the_library_and_give_texts_back(spark):
         assert r.text == r.old and r.pieces == (None if r.old is None else library.encode(r.old))
 
 
+def test_words_with_marks_are_encoded_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoder, library = pieces.Encoder(pieces.read_vocabulary(path)), sentencepiece.SentencePieceProcessor(model_file=path)
+    words, marks = ["tiontiontion", "thereatandsh", "aaaaaaa", "éouaiaux", "x☃y"], ["***", "&&&", "%%%", "###", "$$$", "!?"]
+    body = " ".join(word + mark for mark in marks for word in words)
+    assert np.frombuffer(encoder.encode(body), np.int32).tolist() == library.encode(body)
+    assert len(encoder) <= len(words) + len(marks)
+
+
 def test_token_counts_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
