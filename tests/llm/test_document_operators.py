@@ -137,6 +137,19 @@ def test_lines_within_two_edits_are_repeats(spark):
     assert out[50].text == "" and out[90].text is None and out[92].text == " \n\n "
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_near_lines_share_one_of_few_keys(edits):
+    own = random.Random(edits)
+    for _ in range(500):
+        line = own.choices("abcdefgh", k=own.randint(35, 90))
+        other = line.copy()
+        for _ in range(edits):
+            k = own.randrange(len(other))
+            other[k:k + own.randint(0, 1)] = own.choices("xyz", k=own.randint(0, 1))
+        keys, others = (set(near_lines.segment_keys(pa.array(["".join(x)]), edits)[0].tolist()) for x in (line, other))
+        assert keys & others and len(keys) <= (edits + 1) ** 2
+
+
 def test_language_model(spark):
     texts = [(k, prose(rng.randint(0, 60))) for k in range(60)] + ODD
     model, scored = katz.score_documents(table(spark, texts), F.col("doc_id") % 5 != 0)
