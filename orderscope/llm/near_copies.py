@@ -142,16 +142,24 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
     return edits_within(a[:len(a) - tail].tolist(), b[:len(b) - tail].tolist(), limit) is not None
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose texts are alike; ``docs`` are ``identified``."""
-    def word_hashes(texts: pa.Array) -> list[pa.Array]:
+def grouped_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """(version, text): each text of a group once; no others are ever compared, so ``docs`` are shuffled only here."""
+    grouped = members.select("version").distinct()
+    return written(docs.select("version", "text").join(grouped.hint("merge"), "version", "left_semi").dropDuplicates(["version"]))
+
+
+def word_hashes(texts: DataFrame) -> DataFrame:
+    """(version, words): the words of each of ``texts`` as 32-bit hashes."""
+    def hashes(texts: pa.Array) -> list[pa.Array]:
         found = words_of.words(texts)
         ends, data = found.first(), (found.hash >> np.uint64(32)).astype(np.uint32)
         return [pa.array([data[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())]
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("version")).distinct()
-    texts = docs.select("version", "text").join(wanted.hint("merge"), "version", "left_semi").dropDuplicates(["version"])
-    words = words_of.per_text(texts, word_hashes, "words binary", keep=["version"]).select("row.version", "words")
+    return written(words_of.per_text(texts, hashes, "words binary", keep=["version"]).select("row.version", "words"))
+
+
+def verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose texts are alike, by their ``word_hashes``."""
     both = (pairs.select("a", "b").join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,12 +196,12 @@ def first_runs(texts: pa.Array, common: np.ndarray, often: np.ndarray, similarit
     return doc[some], hashes[some], size[some], early[some]
 
 
-def unlinked_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """(a, b): texts of different ``classes`` (version, root) that can be alike, among those whose groups hold several."""
+def unlinked_pairs(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b): ``grouped_texts`` of different ``classes`` (version, root) that can be alike, where a group holds several."""
     rooted = members.select("key", "version").join(classes, "version", "left").withColumn("root", F.coalesce("root", "version"))
     several = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("key")
     open_texts = written(rooted.join(several, "key", "left_semi").select("version", "root").distinct())
-    texts = written(docs.select("version", "text").join(open_texts.hint("merge"), "version").dropDuplicates(["version"]))
+    texts = written(texts.join(open_texts.hint("merge"), "version"))
 
     def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +214,7 @@ def unlinked_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame) -> D
               .groupBy("run").count().where(F.col("count") >= COMMON).orderBy(F.desc("count"), "run").limit(COMMON_RUNS).toArrow())
     hashes, often = common["run"].to_numpy().view(np.uint64), common["count"].to_numpy()
     order = np.argsort(hashes)
-    shared = docs.sparkSession.sparkContext.broadcast((hashes[order], often[order]))
+    shared = texts.sparkSession.sparkContext.broadcast((hashes[order], often[order]))
 
     def find(texts: pa.Array) -> list[pa.Array]:
         doc, run, size, early = first_runs(texts, *shared.value)
@@ -232,20 +240,22 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
                        .where(F.element_at("sketch", 1) != 0).groupBy("row.version").agg(F.first("sketch").alias("sketch")))
     members = groups(sketched)
     found = written(candidates(sketched, members))
+    texts = grouped_texts(members, docs)
+    words = word_hashes(texts)
     # Most texts join their class by their best candidate; others need a look only where they'd connect two classes.
     either = found.union(found.select("b", "a", "agree"))
     best = written(either.groupBy("a").agg(F.max(F.struct("agree", "b")).alias("best"))
                    .select(F.greatest("a", "best.b").alias("a"), F.least("a", "best.b").alias("b")).distinct())
-    links = written(verified(best, docs))
+    links = written(verified(best, words))
     classes = written(components(links))
     rest = found.join(best, ["a", "b"], "left_anti")
     for side in ("a", "b"):
         rest = (rest.join(classes.toDF(side, f"root_{side}"), side, "left")
                 .withColumn(f"root_{side}", F.coalesce(f"root_{side}", side)))
-    more = written(verified(written(rest.where("root_a <> root_b").select("a", "b")), docs))
+    more = written(verified(written(rest.where("root_a <> root_b").select("a", "b")), words))
     links = links.union(more)
     classes = written(components(links)).toDF("version", "root")
-    return components(links.union(verified(written(unlinked_pairs(members, classes, docs)), docs)))
+    return components(links.union(verified(written(unlinked_pairs(members, classes, texts)), words)))
 
 
 def with_classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

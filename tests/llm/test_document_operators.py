@@ -107,6 +107,31 @@ def test_near_copies_share_a_class(spark):
     assert kept.count() == len({r.root for r in out})
 
 
+def test_near_copies_read_texts_for_sketches_and_once_more(spark):
+    """However many rounds of comparisons follow, the whole corpus is moved only once for them."""
+    base = prose(200)
+    docs = text.identified(table(spark, [(0, base), (1, base + " more"), *((k, prose(100)) for k in range(2, 20))]), "text", "doc_id")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert near_copies.near_copy_classes(docs.mapInArrow(counted, docs.schema)).count() == 2
+    assert read.value == 2 * 20
+
+
+def test_near_copies_with_repeated_ids_and_without_ids_or_texts(spark):
+    base, other = prose(200), prose(200)
+    rows = [(5, base), (5, base + " more"), (5, other), (5, other), (None, other + " more"), (None, None), (7, None), (8, ""), (9, "")]
+    out = near_copies.with_classes(table(spark, rows)).collect()
+    found = Counter((r.row.doc_id, r.row.text, r["class"], r.members) for r in out)
+    assert found == Counter([(5, base, 5, 2), (5, base + " more", 5, 2), (5, other, 5, 3), (5, other, 5, 3), (None, other + " more", 5, 3),
+                             (None, None, 7, 2), (7, None, 7, 2), (8, "", 8, 2), (9, "", 8, 2)])
+    assert near_copies.keep_one_per_class(table(spark, rows)).count() == 4
+
+
 def test_near_copies_on_a_common_template_share_a_class(spark):
     """Pages that are alike only by their template don't hide the copies among them."""
     template = rng.choices(WORDS, k=352)
