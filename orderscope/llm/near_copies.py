op2_minhash_near_dedup: shuffle only texts and keys that can match

Symptom: Finding near copies shuffled about three times as much data as it read.
Evidence: Over 0.51 GB of documents, 1591 MB were written to shuffles. The largest part was texts that share no group with another, then keys of sketch rows, half of them for pairs of rows.
Fix: Spark's own Bloom filter (8 MB at most) drops most texts without a group before the shuffle, and neighbouring sketch rows are paired only where both are shared.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 861 -> 736 s, shuffle 3.64 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 3.51 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 236 -> 152 MB; at 6 GB of input CPU 4298 -> 2933 s, shuffle 37.03 -> 12.50 GB, spill 2.28 -> 0.00 GB, read 45.99 -> 35.57 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 0.6 GB of input CPU 770 -> 774 s, shuffle 1.67 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.58 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 202 -> 144 MB.

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from orderscope.llm import text as words_of
 from orderscope.llm.components import components
 from orderscope.llm.edits import edits_within
-from orderscope.llm.storage import written
+from orderscope.llm.storage import joins_filtered, written
 
 RUN = 5
 ROWS = 20
@@ -100,13 +100,22 @@ def sketches(texts: pa.Array, rows: int = ROWS, picked: int = PICKED) -> np.ndar
     return out
 
 
+def shared_keys(keyed: DataFrame) -> DataFrame:
+    """``keyed`` rows whose ``key`` occurs more than once, and its ``count``."""
+    return keyed.join(keyed.groupBy("key").count().where("count > 1"), "key")
+
+
 def groups(sketched: DataFrame) -> DataFrame:
-    """(key, version, count): the members of every group of at least two texts, and how many it has."""
-    rows = F.transform("sketch", lambda value, row: F.xxhash64(value, row))
-    pairs = F.transform("sketch", lambda value, row: F.xxhash64(value, F.element_at("sketch", (row + 1) % ROWS + 1), row))
-    members = sketched.select("version", F.explode(F.concat(rows, pairs)).alias("key"))
-    shared = members.groupBy("key").count().where("count > 1")
-    return written(members.join(shared, "key").select("key", "version", "count"))
+    """(key, version, count): the members of every group of at least two texts, and how many it has.
+
+    Texts that agree in two neighbouring rows agree in each of them, so only
+    rows that are shared are paired.
+    """
+    keys = F.transform("sketch", lambda value, row: F.xxhash64(value, row))
+    rows = written(shared_keys(sketched.select("version", F.posexplode(keys).alias("row", "key"))))
+    following = rows.select("version", ((F.col("row") + ROWS - 1) % ROWS).alias("row"), F.col("key").alias("next"))
+    pairs = written(rows.join(following, ["version", "row"]).select("version", F.xxhash64("key", "next").alias("key")))
+    return rows.select("key", "version", "count").union(written(shared_keys(pairs).select("key", "version", "count")))
 
 
 def candidates(sketched: DataFrame, members: DataFrame) -> DataFrame:
@@ -143,9 +152,10 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
 
 
 def grouped_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """(version, text): each text of a group once; no others are ever compared, so ``docs`` are shuffled only here."""
-    grouped = members.select("version").distinct()
-    return written(docs.select("version", "text").join(grouped.hint("merge"), "version", "left_semi").dropDuplicates(["version"]))
+    """(version, text): each text of a group once; no others are ever compared, so most are dropped before the shuffle."""
+    grouped = written(members.groupBy("version").agg(F.max("count").alias("count"))).where("count > 1")
+    with joins_filtered(docs.sparkSession):
+        return written(docs.select("version", "text").join(grouped.hint("merge"), "version", "left_semi").dropDuplicates(["version"]))
 
 
 def word_hashes(texts: DataFrame) -> DataFrame:

@@ -33,3 +33,31 @@ def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+# Spark's Bloom filter of join keys at its largest: 8 MB, whatever the size of the tables.
+JOIN_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": str(2 ** 60),
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2 ** 26),
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@contextmanager
+def joins_filtered(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop rows without a match before it shuffles them for a join.
+
+    It does so if the other side is a stored table with a condition.  The filter
+    lets some rows without a match pass, more of them from many millions of keys on.
+    """
+    before = {key: spark.conf.get(key) for key in JOIN_FILTER}
+    try:
+        for key, value in JOIN_FILTER.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

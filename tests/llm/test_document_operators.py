@@ -17,8 +17,8 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderscope.llm import (decontamination, edits, katz, near_copies, near_lines, pieces, quality, repeats, text, token_counts,
-                            toxicity, vectors)
+from orderscope.llm import (decontamination, edits, katz, near_copies, near_lines, pieces, quality, repeats, storage, text,
+                            token_counts, toxicity, vectors)
 from orderscope.llm.components import components
 
 SCHEMA = "doc_id long, text string, row string, id string, version string, score double"
@@ -122,6 +122,43 @@ def test_near_copies_read_texts_for_sketches_and_once_more(spark):
     assert read.value == 2 * 20
 
 
+def test_near_copies_shuffle_few_texts_without_a_group(spark, tmp_path):
+    """Texts that are like no other are dropped where they're read, odd rows included."""
+    base = prose(200)
+    rows = [(0, base), (1, base + " more"), (1, base), *ODD, *((k, prose(100)) for k in range(2, 200))]
+    table(spark, rows).write.parquet(str(tmp_path / "docs"))
+    docs = text.identified(spark.read.parquet(str(tmp_path / "docs")), "text", "doc_id")
+    members = docs.where("id < 2").selectExpr("version % 2 key", "version", "2L count").distinct()
+    before = {key: spark.conf.get(key) for key in storage.JOIN_FILTER}
+    plans = []
+
+    def planned(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return storage.written(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(near_copies, "written", planned)
+        found = near_copies.grouped_texts(members, docs)
+    assert sorted(r.text for r in found.collect()) == [base, base + " more"]
+    assert "might_contain" in plans[-1]
+    assert {key: spark.conf.get(key) for key in storage.JOIN_FILTER} == before
+
+
+def test_groups_hold_all_texts_that_agree_in_a_row_or_in_two_neighbours(spark):
+    own = random.Random(5)
+    sketches = {k: [own.randrange(3) if k < 12 else 100 * k + row for row in range(near_copies.ROWS)] for k in range(15)}
+    expected = {}
+    for k, sketch in sketches.items():
+        for row, value in enumerate(sketch):
+            expected.setdefault((row, value), set()).add(k)
+            expected.setdefault((row, value, sketch[(row + 1) % near_copies.ROWS]), set()).add(k)
+    found = {}
+    for r in near_copies.groups(spark.createDataFrame(list(sketches.items()), "version long, sketch array<long>")).collect():
+        found.setdefault((r.key, r["count"]), []).append(r.version)
+    assert all(len(group) == count for (_, count), group in found.items())
+    assert sorted(map(sorted, found.values())) == sorted(sorted(group) for group in expected.values() if len(group) > 1)
+
+
 def test_near_copies_with_repeated_ids_and_without_ids_or_texts(spark):
     base, other = prose(200), prose(200)
     rows = [(5, base), (5, base + " more"), (5, other), (5, other), (None, other + " more"), (None, None), (7, None), (8, ""), (9, "")]
